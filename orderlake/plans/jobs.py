@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.functions.lifecycle import DRIVER_ACTIVE
 from orderlake.functions.payload import json_string_field
@@ -20,18 +21,25 @@ from orderlake.functions.timeparse import day_start
 from orderlake.operators import contracts, features, ingest, keyed, metrics, quality
 from orderlake.operators.joins import interval_join as join_intervals
 from orderlake.operators.joins import lookup
-from orderlake.plans import refresh
+from orderlake.plans import refresh, training
 from orderlake.schemas import (
-    BRONZE_SCHEMA,
     FEATURE_COLUMNS,
-    MESSAGE_SCHEMA,
+    FEATURE_MART_COLUMNS,
     METRICS_COLUMNS,
     METRICS_SCHEMA,
     QUARANTINE_COLUMNS,
+    QUARANTINE_SCHEMA,
     SILVER_COLUMNS,
 )
 from orderlake.session import ensure_utc, work_dir
-from orderlake.sources.lake import append_batch, read_batch_log, read_table, replace_table, write_snapshot
+from orderlake.sources.lake import (
+    append_batch,
+    publish_table,
+    read_batch_log,
+    read_table,
+    replace_table,
+    write_snapshot,
+)
 from orderlake.streaming.refine import LANDING_ORDER, SILVER_KEYS, refine
 
 UTC = dt.timezone.utc
@@ -180,8 +188,6 @@ def quarantine_append(spark: SparkSession, data_dir: str) -> DataFrame:
     batch_id = F.unix_micros(F.col("_ingested_at"))
     append_batch(rejected, f"{root}/quarantine", batch_id)
     append_batch(rejected, f"{root}/quarantine", batch_id)
-    from orderlake.schemas import QUARANTINE_SCHEMA
-
     return read_batch_log(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
 
@@ -311,8 +317,6 @@ def quarantine_reason_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     per_reason = tagged.groupBy(day_start(F.col("kafka_ts")).alias("day_start"), "_reject_reason").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    from pyspark.sql import Window
-
     day_total = F.sum("rows").over(Window.partitionBy("day_start"))
     return (
         per_reason.withColumn("_day_rows", day_total)
@@ -450,15 +454,11 @@ def external_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = metrics.restaurant_ops_metrics(table(spark, data_dir, SILVER))
     location = f"{root}/gold/metrics"
     schema_fields = [f for f in METRICS_SCHEMA.fields if f.name != "window_start"] + [METRICS_SCHEMA["window_start"]]
-    from pyspark.sql import types as T
-
     schema = T.StructType(schema_fields)
     early = hourly.filter(_before("window_start", SPLIT_AT))
     late = hourly.filter(~_before("window_start", SPLIT_AT))
     early.repartition("window_start").write.partitionBy("window_start").mode("append").parquet(location)
     name = "restaurant_ops_metrics_external"
-    from orderlake.sources.lake import publish_table
-
     publish_table(spark, name, location, schema, partition_by=["window_start"])
     late.repartition("window_start").write.partitionBy("window_start").mode("append").parquet(location)
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -478,5 +478,95 @@ def materialize_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(refresh.STAGED_METRICS_VIEW)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-_unused = (BRONZE_SCHEMA, MESSAGE_SCHEMA)
+# --- models, backfills and end-to-end runs ---------------------------------------------
+
+
+def eta_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the ETA model on the mart's features; held-out accuracy against the quoted ETA."""
+    silver = table(spark, data_dir, SILVER)
+    return training.train_and_evaluate(spark, silver, metrics.restaurant_ops_metrics(silver))
+
+
+def incremental_mart_lookback(
+    spark: SparkSession, data_dir: str, lookback: dt.timedelta = dt.timedelta(hours=2)
+) -> DataFrame:
+    """Load the mart from Silver, merge refined Bronze into Silver, reload with a lookback.
+
+    The second load re-reads rows from ``lookback`` before the mart's mark,
+    so late rows and rows at the mark itself still reach the mart; an order
+    keeps whichever row is latest.
+    """
+    root = work_dir(spark, "incremental_mart_lookback")
+    silver = table(spark, data_dir, SILVER)
+    if spark.catalog.tableExists(refresh.FEATURE_MART_TABLE):
+        spark.sql(f"DROP TABLE {refresh.FEATURE_MART_TABLE}")
+    refresh.load_feature_mart(spark, silver, metrics.restaurant_ops_metrics(silver), root)
+    merged = replace_table(
+        spark, "silver_orders", keyed.upsert(silver, refined_bronze(spark, data_dir), SILVER_KEYS), f"{root}/silver"
+    )
+    return refresh.load_feature_mart(
+        spark, merged, metrics.restaurant_ops_metrics(merged), root, lookback=lookback
+    ).select(*FEATURE_MART_COLUMNS)
+
+
+def daily_incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the feature mart one UTC day at a time over the Silver history.
+
+    Each run sees Silver as it stood at the end of its day and loads only
+    rows past the previous run's mark.  The days come from a small
+    aggregate (one row per day).
+    """
+    root = work_dir(spark, "daily_incremental_backfill")
+    silver = table(spark, data_dir, SILVER)
+    days = [
+        r.day for r in silver.select(day_start(F.col("event_ts")).alias("day")).distinct().orderBy("day").collect()
+        if r.day is not None
+    ]
+    if spark.catalog.tableExists(refresh.FEATURE_MART_TABLE):
+        spark.sql(f"DROP TABLE {refresh.FEATURE_MART_TABLE}")
+    mart = None
+    for day in days:
+        upto = silver.filter(F.col("event_ts") < F.lit(day + dt.timedelta(days=1)).cast("timestamp"))
+        mart = refresh.load_feature_mart(spark, upto, metrics.restaurant_ops_metrics(upto), root)
+    if mart is None:
+        return spark.createDataFrame([], features.feature_mart(silver, metrics.restaurant_ops_metrics(silver)).schema)
+    return mart.select(*FEATURE_MART_COLUMNS)
+
+
+def full_refresh_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything from raw messages: land, refine, gate, publish Gold and marts, test.
+
+    Returns one report row per stage.  The gate checks the lifecycle suite
+    (Silver is keyed by order and status) at the time of the newest
+    message; when it fails, later stages are reported as skipped and
+    nothing downstream is written.
+    """
+    from orderlake.plans import streams
+
+    root = work_dir(spark, "full_refresh_from_messages")
+    report: list[tuple] = []
+    streams.land_into(spark, data_dir, f"{root}/bronze", f"{root}/_checkpoints/bronze")
+    bronze_rows = read_table(spark, f"{root}/bronze").count()
+    report.append(("bronze", "bronze_orders", bronze_rows, "ok", "landed"))
+    silver, quarantine = streams.refine_into(spark, f"{root}/bronze", root)
+    silver = replace_table(spark, "silver_orders", silver, f"{root}/silver_snapshot")
+    report.append(("silver", "silver_orders", silver.count(), "ok", "refined"))
+    report.append(("quarantine", "quarantine_orders", quarantine.count(), "ok", "rejected rows"))
+    now = table(spark, data_dir, MESSAGES).agg(F.max("timestamp")).first()[0]
+    try:
+        result = refresh.run_refresh(spark, silver, root, now, unique_on=["order_id", "status"])
+    except quality.QualityGateError as failure:
+        report.append(("gate", "silver_orders", len(failure.report), "failed", ", ".join(failure.failed)))
+        for stage in ("gold", "staging", "feature_mart", "daily_mart", "mart_tests"):
+            report.append((stage, "", 0, "skipped", "gate failed"))
+    else:
+        report.append(("gate", "silver_orders", 5, "ok", "all checks passed"))
+        report.append(("gold", refresh.METRICS_TABLE, result.metrics.count(), "ok", "published"))
+        report.append(("gold", refresh.FEATURES_TABLE, result.features.count(), "ok", "published"))
+        report.append(("feature_mart", refresh.FEATURE_MART_TABLE, result.feature_mart.count(), "ok", "loaded"))
+        report.append(("daily_mart", refresh.DAILY_MART_TABLE, result.daily_mart.count(), "ok", "rebuilt"))
+        failed = [r.test_name for r in result.tests.filter(~F.col("passed")).collect()]
+        report.append(("mart_tests", "", len(failed), "failed" if failed else "ok", ", ".join(failed)))
+    return spark.createDataFrame(
+        report, "stage string, output string, rows long, status string, detail string"
+    )

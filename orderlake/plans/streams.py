@@ -135,6 +135,20 @@ def messages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_silver(spark, f"{root}/silver")
 
 
+def land_into(spark: SparkSession, data_dir: str, bronze_path: str, checkpoint: str) -> None:
+    """Land the message log of ``data_dir`` into a Bronze table at ``bronze_path``."""
+    ensure_utc(spark)
+    land_available(spark, data_dir, bronze_path, checkpoint, MESSAGES_FILE)
+
+
+def refine_into(spark: SparkSession, bronze_path: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Refine a landed Bronze table as a stream; return (Silver, Quarantine)."""
+    start_refine(
+        spark, bronze_path, f"{root}/silver", f"{root}/quarantine", f"{root}/_checkpoints/refine", None
+    ).awaitTermination()
+    return read_silver(spark, f"{root}/silver"), read_quarantine(spark, f"{root}/quarantine")
+
+
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain hourly restaurant metrics from the Silver stream; return the table."""
     ensure_utc(spark)
