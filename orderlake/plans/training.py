@@ -4,8 +4,11 @@ The label is an order's actual delivery time in minutes (first CREATED to
 last DELIVERED event); the inputs are the mart's feature columns.  Orders
 are split into training and held-out sets by a hash of the order id, so the
 split is stable across runs and needs no shuffle.  The model is a Spark ML
-linear regression (distributed normal equations); the report compares it on
-the held-out orders with the quoted ETA used as a prediction.
+linear regression with Huber loss (distributed L-BFGS): placeholder order
+ids shared by unrelated orders give labels of days, which a squared loss
+would let dominate the fit, while Huber loss bounds their pull without
+dropping any row.  The report compares the model on the held-out orders with
+the quoted ETA used as a prediction.
 """
 
 from __future__ import annotations
@@ -86,7 +89,10 @@ def train_and_evaluate(spark: SparkSession, silver: DataFrame, metrics_table: Da
         model = Pipeline(
             stages=[
                 VectorAssembler(inputCols=FEATURE_INPUTS, outputCol="features"),
-                LinearRegression(featuresCol="features", labelCol="delivery_minutes", solver="normal", regParam=0.01),
+                LinearRegression(
+                    featuresCol="features", labelCol="delivery_minutes", loss="huber",
+                    solver="l-bfgs", regParam=0.01, maxIter=200,
+                ),
             ]
         ).fit(train)
         train_rows = train.count()
