@@ -48,7 +48,9 @@ latest AS (
             ORDER BY event_ts DESC NULLS LAST,
                 CASE status WHEN 'CREATED' THEN 1 WHEN 'ACCEPTED' THEN 2 WHEN 'PICKED_UP' THEN 3
                             WHEN 'DELIVERED' THEN 4 WHEN 'CANCELED' THEN 5 ELSE 0 END DESC,
-                status DESC NULLS LAST
+                status DESC NULLS LAST,
+                restaurant_id DESC NULLS LAST, driver_id DESC NULLS LAST, eta_minutes DESC NULLS LAST,
+                driver_active_orders DESC, restaurant_open_orders DESC, restaurant_on_time_rate_rolling DESC
         ) AS rn
         FROM features
     ) WHERE rn = 1

@@ -54,3 +54,9 @@ def mid_dir() -> str:
 @pytest.fixture
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="orderlake-case-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return f"{data_root()}/odd"

@@ -26,3 +26,9 @@ def test_matches_sql_small(spark, small_dir, name):
 def test_matches_sql_mid(spark, mid_dir, name):
     result = job(name)(spark, mid_dir)
     assert_same_rows(spark_rows(result), duckdb_rows(ORACLE[name], mid_dir), ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE))
+def test_matches_sql_odd(spark, odd_dir, name):
+    result = job(name)(spark, odd_dir)
+    assert_same_rows(spark_rows(result), duckdb_rows(ORACLE[name], odd_dir), ordered=name in ORDERED)
