@@ -12,18 +12,28 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.functions.timeparse import bucket_start
 
 NULL_SPREAD = 512
 
 
-def _with_spread(df: DataFrame, keys: list[str], spread: int) -> DataFrame:
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+def _stand_in(df: DataFrame, key: str, spread: int) -> Column:
+    """``key``, or for a NULL key a row-hash value of the key's type.
+
+    The stand-in only spreads NULL-key rows over reducers; a separate NULL
+    test in the join condition keeps such rows from matching anything.
+    """
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    return df.withColumn("_js", F.when(any_null, salt).otherwise(F.lit(0)))
+    data_type = df.schema[key].dataType
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        filler = F.timestamp_micros(salt).cast(data_type)
+    else:
+        filler = salt.cast(data_type)
+    return F.coalesce(F.col(key), filler)
 
 
 def lookup(
@@ -36,12 +46,23 @@ def lookup(
     """Left join ``right``'s ``value_cols`` on ``keys``; NULL keys never match.
 
     One output row per left row when ``right`` is unique on ``keys``;
-    several right rows for a key give several output rows.
+    several right rows for a key give several output rows.  Left rows with
+    a NULL key are hashed by a stand-in value, so they spread over reducers.
     """
-    l_side = _with_spread(left, keys, spread)
-    r_side = right.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    r_side = r_side.select(F.lit(0).cast("long").alias("_js"), *keys, *value_cols)
-    return l_side.join(r_side, on=["_js", *keys], how="left").select(*left.columns, *value_cols)
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    l_side = left.select(
+        *left.columns,
+        *[_stand_in(left, k, spread).alias(f"_jl{i}") for i, k in enumerate(keys)],
+        any_null.alias("_jnull"),
+    )
+    r_side = right.filter(~reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])).select(
+        *[F.col(k).alias(f"_jr{i}") for i, k in enumerate(keys)], *value_cols
+    )
+    cond = reduce(
+        lambda a, b: a & b, [l_side[f"_jl{i}"] == r_side[f"_jr{i}"] for i in range(len(keys))]
+    ) & ~l_side["_jnull"]
+    joined = l_side.join(r_side, cond, "left")
+    return joined.select(*[l_side[c] for c in left.columns], *[r_side[c] for c in value_cols])
 
 
 def interval_join(
@@ -69,7 +90,6 @@ def interval_join(
         raise ValueError("closed must be 'both' or 'left'")
     step = F.expr(f"INTERVAL {bucket_seconds} SECONDS")
     r_side = right.filter(F.col(key).isNotNull()).select(
-        F.lit(0).cast("long").alias("_js"),
         F.col(key).alias("_ik"),
         F.explode(
             F.sequence(bucket_start(F.col(start), bucket_seconds), bucket_start(F.col(end), bucket_seconds), step)
@@ -78,16 +98,17 @@ def interval_join(
         F.col(end).alias("_ie"),
         *value_cols,
     )
-    l_side = (
-        _with_spread(left, [key], spread)
-        .withColumn("_ik", F.col(key))
-        .withColumn("_ib", bucket_start(F.col(ts), bucket_seconds))
+    l_side = left.select(
+        *left.columns,
+        _stand_in(left, key, spread).alias("_lk"),
+        F.col(key).isNull().alias("_lnull"),
+        bucket_start(F.col(ts), bucket_seconds).alias("_lb"),
     )
     upper = (F.col(ts) <= F.col("_ie")) if closed == "both" else (F.col(ts) < F.col("_ie"))
     cond = (
-        (l_side["_js"] == r_side["_js"])
-        & (l_side["_ik"] == r_side["_ik"])
-        & (l_side["_ib"] == r_side["_ib"])
+        (l_side["_lk"] == r_side["_ik"])
+        & (l_side["_lb"] == r_side["_ib"])
+        & ~l_side["_lnull"]
         & (F.col(ts) >= F.col("_is"))
         & upper
     )
