@@ -26,6 +26,11 @@ BRONZE_FILE = "bronze_orders.parquet"
 SILVER_FILE = "silver_orders.parquet"
 
 
+def _parallelism(spark: SparkSession) -> int:
+    """Tasks to spread a landing micro-batch over: the session's default parallelism."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _wait_for_batch(query, timeout_s: float = 600.0) -> None:
     """Block until the query has committed at least one micro-batch."""
     deadline = time.monotonic() + timeout_s
@@ -75,7 +80,9 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every message as a Bronze row; return the Bronze table."""
     ensure_utc(spark)
     root = work_dir(spark, "bronze_ingest")
-    land_available(spark, data_dir, f"{root}/bronze", f"{root}/_checkpoints/bronze", MESSAGES_FILE)
+    land_available(
+        spark, data_dir, f"{root}/bronze", f"{root}/_checkpoints/bronze", MESSAGES_FILE, _parallelism(spark)
+    )
     return read_table(spark, f"{root}/bronze", schema=BRONZE_SCHEMA)
 
 
@@ -85,10 +92,12 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_checkpoint_resume")
     bronze, checkpoint = f"{root}/bronze", f"{root}/_checkpoints/bronze"
     for _ in range(2):
-        query = start_landing(spark, data_dir, bronze, checkpoint, LANDING_TRIGGER, MESSAGES_FILE, 1)
+        query = start_landing(
+            spark, data_dir, bronze, checkpoint, LANDING_TRIGGER, MESSAGES_FILE, 1, _parallelism(spark)
+        )
         _wait_for_batch(query)
         query.stop()
-    land_available(spark, data_dir, bronze, checkpoint, MESSAGES_FILE)
+    land_available(spark, data_dir, bronze, checkpoint, MESSAGES_FILE, _parallelism(spark))
     return read_table(spark, bronze, schema=BRONZE_SCHEMA)
 
 
@@ -128,7 +137,9 @@ def messages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ensure_utc(spark)
     root = work_dir(spark, "messages_to_silver")
-    land_available(spark, data_dir, f"{root}/bronze", f"{root}/_checkpoints/bronze", MESSAGES_FILE)
+    land_available(
+        spark, data_dir, f"{root}/bronze", f"{root}/_checkpoints/bronze", MESSAGES_FILE, _parallelism(spark)
+    )
     start_refine(
         spark, f"{root}/bronze", f"{root}/silver", f"{root}/quarantine", f"{root}/_checkpoints/refine", None
     ).awaitTermination()
@@ -138,7 +149,7 @@ def messages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_into(spark: SparkSession, data_dir: str, bronze_path: str, checkpoint: str) -> None:
     """Land the message log of ``data_dir`` into a Bronze table at ``bronze_path``."""
     ensure_utc(spark)
-    land_available(spark, data_dir, bronze_path, checkpoint, MESSAGES_FILE)
+    land_available(spark, data_dir, bronze_path, checkpoint, MESSAGES_FILE, _parallelism(spark))
 
 
 def refine_into(spark: SparkSession, bronze_path: str, root: str) -> tuple[DataFrame, DataFrame]:

@@ -45,11 +45,19 @@ def start_landing(
     trigger: str | None = LANDING_TRIGGER,
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start landing the message files of ``messages_dir`` into Bronze."""
+    """Start landing the message files of ``messages_dir`` into Bronze.
+
+    Parsing payloads is the costly step.  ``min_partitions`` spreads each
+    micro-batch over that many tasks before parsing (as a broker source's
+    ``minPartitions`` does) when few large files arrive per trigger.
+    """
     messages = message_stream(
         spark, messages_dir, file_pattern=file_pattern, max_files_per_trigger=max_files_per_trigger
     )
+    if min_partitions:
+        messages = messages.repartition(min_partitions)
     return start_stream(land_messages(messages), bronze_path, checkpoint, trigger)
 
 
@@ -59,6 +67,9 @@ def land_available(
     bronze_path: str,
     checkpoint: str,
     file_pattern: str | None = None,
+    min_partitions: int | None = None,
 ) -> None:
     """Land everything available now, then stop (backfills, scheduled runs)."""
-    start_landing(spark, messages_dir, bronze_path, checkpoint, None, file_pattern).awaitTermination()
+    start_landing(
+        spark, messages_dir, bronze_path, checkpoint, None, file_pattern, min_partitions=min_partitions
+    ).awaitTermination()
