@@ -45,13 +45,23 @@ def write_snapshot(
     """Write ``df`` as a new snapshot folder below ``base``; return its path.
 
     Partitioned snapshots are clustered by the partition columns first, so
-    each partition folder gets few files instead of one per task.
+    each partition folder gets one file instead of one per task.  The
+    number of writer tasks is fixed to the session's parallelism: left to
+    adaptive coalescing, a small table would be written by one task that
+    creates every partition folder in turn.
     """
     path = new_snapshot_path(base)
     out = df
     if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
-    writer = out.write.format(fmt).mode("errorifexists")
+        writers = df.sparkSession.sparkContext.defaultParallelism
+        out = out.repartition(writers, *[F.col(c) for c in partition_by])
+    # A snapshot folder is new and is read only after it is published, so
+    # task-level commits (no serial rename of every file at job end) are safe.
+    writer = (
+        out.write.format(fmt)
+        .mode("errorifexists")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     for key, value in (options or {}).items():
