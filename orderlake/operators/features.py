@@ -192,8 +192,15 @@ def order_states(silver: DataFrame) -> DataFrame:
         status_rank(F.col("status")).alias("_rank"),
     )
     states = latest_per_key(events, ["order_id", "event_ts"], ["_rank", "status", *tiebreak])
-    per_order = Window.partitionBy("order_id").orderBy("event_ts")
-    return states.withColumn("_until", F.lead("event_ts").over(per_order))
+    # The next state's time comes from the state with the next index of the
+    # same order.  Placeholder order ids are shared by unrelated orders, so
+    # an order group can be huge; the index is computed in hour buckets and
+    # the next state is found by an equi-join, never by sorting a whole group.
+    seq, gkeys = running_totals(
+        states, ["order_id"], [F.col("event_ts").asc()], hour_start(F.col("event_ts")), {}, tag="os"
+    )
+    following = seq.select(*gkeys, (F.col("_seq") - 1).alias("_seq"), F.col("event_ts").alias("_until"))
+    return seq.join(following, on=gkeys + ["_seq"], how="left").select(*states.columns, "_until")
 
 
 def _counts_before(
