@@ -24,8 +24,9 @@ from orderlake.functions.lifecycle import DRIVER_ACTIVE, RESTAURANT_OPEN, status
 from orderlake.functions.timeparse import hour_start
 from orderlake.operators.joins import lookup
 from orderlake.operators.keyed import latest_per_key
-from orderlake.operators.sequence import running_totals, trailing_mean
+from orderlake.operators.sequence import next_in_group, running_totals, trailing_mean
 from orderlake.schemas import FEATURE_COLUMNS, FEATURE_MART_COLUMNS
+from orderlake.session import materialize
 
 ON_TIME_LIMIT_MINUTES = 45
 TRAILING_DELIVERIES = 49
@@ -192,42 +193,47 @@ def order_states(silver: DataFrame) -> DataFrame:
         status_rank(F.col("status")).alias("_rank"),
     )
     states = latest_per_key(events, ["order_id", "event_ts"], ["_rank", "status", *tiebreak])
-    # The next state's time comes from the state with the next index of the
-    # same order.  Placeholder order ids are shared by unrelated orders, so
-    # an order group can be huge; the index is computed in hour buckets and
-    # the next state is found by an equi-join, never by sorting a whole group.
-    seq, gkeys = running_totals(
-        states, ["order_id"], [F.col("event_ts").asc()], hour_start(F.col("event_ts")), {}, tag="os"
-    )
-    following = seq.select(*gkeys, (F.col("_seq") - 1).alias("_seq"), F.col("event_ts").alias("_until"))
-    return seq.join(following, on=gkeys + ["_seq"], how="left").select(*states.columns, "_until")
+    # Placeholder order ids are shared by unrelated orders, so one order can
+    # hold very many states; the next state is found in hour buckets rather
+    # than by sorting a whole order in one task.
+    return next_in_group(states, ["order_id"], "event_ts", hour_start(F.col("event_ts")), "_until", tag="os")
 
 
-def _counts_before(
-    queries: DataFrame, states: DataFrame, entity: str, active: list[str], out_col: str
-) -> DataFrame:
-    """Per (entity, time): orders whose state just before that time is active.
+ENTITY_STATES = {"driver_id": DRIVER_ACTIVE, "restaurant_id": RESTAURANT_OPEN}
 
-    Each active state adds +1 from its start and -1 from its end; at equal
-    times queries sort before changes, which makes "before" strict.
+
+def _counts_before(rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Per (entity kind, entity, time): orders whose state just before then is active.
+
+    Drivers and restaurants share one timeline keyed by (kind, id).  Each
+    active state adds +1 from its start and -1 from its end; at equal times
+    queries sort before changes, which makes "before" strict.
     """
-    opened = states.filter(F.col("status").isin(*active) & F.col(entity).isNotNull())
-    plus = opened.select(entity, F.col("event_ts").alias("_t"), F.lit(1).alias("_kind"), F.lit(1).alias("_d"))
-    minus = opened.filter(F.col("_until").isNotNull()).select(
-        entity, F.col("_until").alias("_t"), F.lit(1).alias("_kind"), F.lit(-1).alias("_d")
-    )
-    asks = queries.select(entity, F.col("event_ts").alias("_t"), F.lit(0).alias("_kind"), F.lit(0).alias("_d"))
-    timeline = asks.unionByName(plus).unionByName(minus)
+    parts = []
+    for entity, active in ENTITY_STATES.items():
+        opened = states.filter(F.col("status").isin(*active) & F.col(entity).isNotNull())
+        kind = F.lit(entity).alias("_entity_kind")
+        parts.append(opened.select(kind, F.col(entity).alias("_entity"), F.col("event_ts").alias("_t"),
+                                   F.lit(1).alias("_kind"), F.lit(1).alias("_d")))
+        parts.append(opened.filter(F.col("_until").isNotNull()).select(
+            kind, F.col(entity).alias("_entity"), F.col("_until").alias("_t"), F.lit(1).alias("_kind"), F.lit(-1).alias("_d")
+        ))
+        parts.append(rows.filter(F.col(entity).isNotNull()).select(
+            kind, F.col(entity).alias("_entity"), F.col("event_ts").alias("_t"), F.lit(0).alias("_kind"), F.lit(0).alias("_d")
+        ).distinct())
+    timeline = parts[0]
+    for part in parts[1:]:
+        timeline = timeline.unionByName(part)
     seq, _ = running_totals(
         timeline,
-        [entity],
+        ["_entity_kind", "_entity"],
         [F.col("_t").asc(), F.col("_kind").asc()],
         hour_start(F.col("_t")),
         {"d": F.col("_d")},
         tag="pc",
     )
     return seq.filter(F.col("_kind") == 0).select(
-        entity, F.col("_t").alias("event_ts"), F.col("_cum_d").alias(out_col)
+        "_entity_kind", "_entity", F.col("_t").alias("event_ts"), F.col("_cum_d").alias("_count")
     )
 
 
@@ -238,18 +244,17 @@ def point_in_time_counts(silver: DataFrame) -> DataFrame:
     Counts depend only on (entity, time), so they are computed once per
     distinct pair and joined back to every row.
     """
-    states = order_states(silver)
+    states = materialize(order_states(silver))
     rows = silver.select("order_id", "status", "restaurant_id", "driver_id", "event_ts")
-    drivers = _counts_before(
-        rows.filter(F.col("driver_id").isNotNull()).select("driver_id", "event_ts").distinct(),
-        states, "driver_id", DRIVER_ACTIVE, "driver_active_orders",
-    )
-    restaurants = _counts_before(
-        rows.filter(F.col("restaurant_id").isNotNull()).select("restaurant_id", "event_ts").distinct(),
-        states, "restaurant_id", RESTAURANT_OPEN, "restaurant_open_orders",
-    )
-    out = lookup(rows, drivers, ["driver_id", "event_ts"], ["driver_active_orders"])
-    out = lookup(out, restaurants, ["restaurant_id", "event_ts"], ["restaurant_open_orders"])
+    counts = materialize(_counts_before(rows, states))
+
+    def of(entity: str, out_col: str) -> DataFrame:
+        return counts.filter(F.col("_entity_kind") == entity).select(
+            F.col("_entity").alias(entity), "event_ts", F.col("_count").alias(out_col)
+        )
+
+    out = lookup(rows, of("driver_id", "driver_active_orders"), ["driver_id", "event_ts"], ["driver_active_orders"])
+    out = lookup(out, of("restaurant_id", "restaurant_open_orders"), ["restaurant_id", "event_ts"], ["restaurant_open_orders"])
     return out.select(
         "order_id", "status", "restaurant_id", "driver_id", "event_ts",
         F.coalesce("driver_active_orders", F.lit(0).cast("long")).alias("driver_active_orders"),
@@ -293,6 +298,7 @@ def on_time_rate_before(
         {"isd": F.col("_isd"), "s": F.col("_s"), "c": F.col("_c")},
         tag="ot",
     )
+    seq = materialize(seq)
     back = seq.filter(F.col("_kind") == 1).select(
         *gkeys,
         (F.col("_cum_isd") + rows).alias("_k"),

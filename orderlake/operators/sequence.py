@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.session import materialize
+
 
 def _default_for(data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
@@ -108,6 +110,35 @@ def running_totals(
     return out.drop(*drop), gkeys
 
 
+def next_in_group(
+    df: DataFrame,
+    group_cols: list[str],
+    ts: str,
+    bucket: Column,
+    out_col: str,
+    tag: str = "nx",
+) -> DataFrame:
+    """The next greater ``ts`` of the same group, NULL for the last row.
+
+    Equal to ``lead(ts)`` over ``partitionBy(group).orderBy(ts)`` when
+    ``ts`` is unique within a group.  Inside each (group, bucket) a window
+    gives the next time; a bucket's last row takes the first time of the
+    group's next non-empty bucket from a per-bucket table (one row per
+    bucket), so no task sorts a whole group.
+    """
+    withb = df.withColumn("_bkt", bucket)
+    withb, gkeys = with_key_columns(withb, group_cols, tag)
+    withb, bkeys = with_key_columns(withb, ["_bkt"], f"{tag}b")
+    local = Window.partitionBy(*gkeys, *bkeys).orderBy(ts)
+    withb = withb.withColumn("_next_local", F.lead(ts).over(local))
+    bucket_null, bucket_key = bkeys[1], bkeys[0]
+    per_group = Window.partitionBy(*gkeys).orderBy(F.col(bucket_null).desc(), F.col(bucket_key).asc())
+    firsts = withb.groupBy(*gkeys, *bkeys).agg(F.min(ts).alias("_first"))
+    following = firsts.select(*gkeys, *bkeys, F.lead("_first").over(per_group).alias("_next_bucket"))
+    out = withb.join(following, on=gkeys + bkeys, how="inner")
+    return out.withColumn(out_col, F.coalesce("_next_local", "_next_bucket")).select(*df.columns, out_col)
+
+
 def trailing_mean(
     df: DataFrame,
     group_cols: list[str],
@@ -132,6 +163,7 @@ def trailing_mean(
         {"s": F.coalesce(value, F.lit(0)), "c": value.isNotNull().cast("long")},
         tag="tm",
     )
+    seq = materialize(seq)
     back = seq.select(
         *gkeys,
         (F.col("_seq") + rows + 1).alias("_seq"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on: UTC session time, adaptive execution with skew
 # handling and partition coalescing, Arrow transfer for the few pandas steps.
@@ -77,3 +77,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job, below the checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a table in the checkpoint folder and read it back.
+
+    For intermediates that later steps reference several times: Spark would
+    otherwise re-run their shuffles once per reference.  The table lives in
+    the cluster's shared checkpoint folder, so it survives the loss of the
+    executors that computed it, and it is columnar, so later steps read only
+    the columns they use.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -398,3 +398,23 @@ def test_mart_tests_count_repeated_values_not_rows(spark):
         "dim_restaurant_daily_performance.restaurant_id.not_null": (1, False),
         "dim_restaurant_daily_performance.cancel_rate.accepted_range": (1, False),
     }
+
+
+def test_next_in_group_matches_lead_on_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from orderlake.functions.timeparse import hour_start
+    from orderlake.operators.sequence import next_in_group
+
+    # Made-up times: one group holds most rows and spans many hour buckets; one group is NULL.
+    rows = [
+        ("hot" if i % 4 else (None if i % 8 == 0 else f"g{i % 3}"), DAY + dt.timedelta(minutes=11 * i + (i % 7)))
+        for i in range(500)
+    ]
+    df = spark.createDataFrame(rows, "g string, t timestamp")
+    ours = {(r.g, r.t): r.nxt for r in next_in_group(df, ["g"], "t", hour_start(F.col("t")), "nxt").collect()}
+    plain = {
+        (r.g, r.t): r.nxt
+        for r in df.select("g", "t", F.lead("t").over(Window.partitionBy("g").orderBy("t")).alias("nxt")).collect()
+    }
+    assert ours == plain
