@@ -6,7 +6,6 @@ import math
 import datetime as dt
 
 import duckdb
-import pandas as pd
 from pyspark.sql import DataFrame
 
 TABLES = ["order_messages", "bronze_orders", "silver_orders"]
