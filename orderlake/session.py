@@ -16,8 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on: UTC session time, adaptive execution with skew
-# handling and partition coalescing, Arrow transfer for the few pandas steps.
+# handling and partition coalescing, Arrow transfer for the few pandas steps,
+# and RocksDB for streaming state (one entry per restaurant and hour, kept
+# off-heap with incremental checkpoints).
 DEFAULT_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
