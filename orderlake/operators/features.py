@@ -363,3 +363,42 @@ __all__ = [
     "status_filter",
     "trailing_rate",
 ]
+
+
+def point_in_time_training_set(silver: DataFrame, metrics_table: DataFrame) -> DataFrame:
+    """Leak-free ETA training rows: features as of each order's first CREATED event.
+
+    The label is the actual delivery time (first CREATED to last DELIVERED).
+    Every feature uses only events strictly before the creation instant, so
+    the rows are what a model sees when it quotes an ETA.
+    """
+    from orderlake.operators.metrics import order_deliveries
+
+    deliveries = order_deliveries(silver).filter(F.col("delivery_minutes") >= 0)
+    created = silver.filter(F.col("status") == "CREATED").select("order_id", "event_ts")
+    counts = point_in_time_counts(silver).filter(F.col("status") == "CREATED").select(
+        "order_id", "event_ts", "driver_active_orders", "restaurant_open_orders"
+    )
+    pit = point_in_time_features(silver, metrics_table).filter(F.col("status") == "CREATED").select(
+        "order_id", "event_ts", "on_time_rate", "last_hour_cancel_rate", "last_hour_avg_eta"
+    )
+    at_creation = deliveries.join(
+        created.withColumnRenamed("event_ts", "created_ts").distinct(), ["order_id", "created_ts"], "left_semi"
+    )
+    feats = counts.join(pit, ["order_id", "event_ts"], "inner")
+    feats = latest_per_key(feats, ["order_id", "event_ts"], ["driver_active_orders", "restaurant_open_orders"])
+    joined = at_creation.join(
+        feats.withColumnRenamed("event_ts", "created_ts"), ["order_id", "created_ts"], "left"
+    )
+    return joined.select(
+        "order_id",
+        "restaurant_id",
+        "created_ts",
+        "quoted_eta_minutes",
+        F.coalesce("driver_active_orders", F.lit(0).cast("long")).alias("driver_active_orders"),
+        F.coalesce("restaurant_open_orders", F.lit(0).cast("long")).alias("restaurant_open_orders"),
+        F.coalesce("on_time_rate", F.lit(DEFAULT_ON_TIME_RATE)).alias("on_time_rate"),
+        "last_hour_cancel_rate",
+        "last_hour_avg_eta",
+        "delivery_minutes",
+    )

@@ -158,3 +158,54 @@ def approx_distinct_per_window(
         "event_rows",
         F.least(F.col("_approx"), F.col("event_rows")).cast("double").alias("approx_orders"),
     )
+
+
+def order_deliveries(silver: DataFrame) -> DataFrame:
+    """Per order: first creation, last delivery, quoted ETA at creation, restaurant.
+
+    One grouped aggregation per order (partial on the map side).  The quoted
+    ETA and restaurant come from the order's first CREATED and last
+    DELIVERED rows respectively; orders without both events are left out.
+    """
+    created = F.when(F.col("status") == "CREATED", F.struct("event_ts", "eta_minutes"))
+    delivered = F.when(F.col("status") == "DELIVERED", F.struct("event_ts", "restaurant_id"))
+    per_order = silver.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min(created).alias("_created"), F.max(delivered).alias("_delivered")
+    )
+    return per_order.filter(F.col("_created").isNotNull() & F.col("_delivered").isNotNull()).select(
+        "order_id",
+        F.col("_delivered.restaurant_id").alias("restaurant_id"),
+        F.col("_created.event_ts").alias("created_ts"),
+        F.col("_delivered.event_ts").alias("delivered_ts"),
+        F.col("_created.eta_minutes").alias("quoted_eta_minutes"),
+        ((F.unix_micros(F.col("_delivered.event_ts")) - F.unix_micros(F.col("_created.event_ts"))) / 60_000_000.0).alias(
+            "delivery_minutes"
+        ),
+    )
+
+
+def restaurant_sla_daily(silver: DataFrame) -> DataFrame:
+    """Per restaurant and UTC day of delivery: how often the quoted ETA was missed.
+
+    An order is late when its actual minutes from first CREATED to last
+    DELIVERED exceed the ETA quoted at creation; orders with no quoted ETA
+    count as delivered but neither late nor on time.
+    """
+    deliveries = order_deliveries(silver).filter(F.col("delivery_minutes") >= 0)
+    late = F.col("delivery_minutes") > F.col("quoted_eta_minutes")
+    daily = deliveries.groupBy("restaurant_id", day_start(F.col("delivered_ts")).alias("delivery_date")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(late).alias("late_orders"),
+        F.count("quoted_eta_minutes").alias("_quoted"),
+        F.avg("delivery_minutes").alias("avg_delivery_minutes"),
+        F.avg("quoted_eta_minutes").alias("avg_quoted_eta"),
+    )
+    return daily.select(
+        "restaurant_id",
+        "delivery_date",
+        "delivered_orders",
+        "late_orders",
+        conditional_rate("late_orders", "_quoted").alias("late_share"),
+        "avg_delivery_minutes",
+        "avg_quoted_eta",
+    )

@@ -478,6 +478,17 @@ def materialize_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(refresh.STAGED_METRICS_VIEW)
 
 
+def restaurant_sla_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant and day of delivery: delivered orders and how many missed the quoted ETA."""
+    return metrics.restaurant_sla_daily(table(spark, data_dir, SILVER))
+
+
+def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leak-free ETA training rows, features as of each order's creation, with the label."""
+    silver = table(spark, data_dir, SILVER)
+    return features.point_in_time_training_set(silver, metrics.restaurant_ops_metrics(silver))
+
+
 # --- models, backfills and end-to-end runs ---------------------------------------------
 
 

@@ -147,3 +147,17 @@ def test_gated_refresh_writes_nothing_when_the_gate_fails(spark, small_dir):
     if not all(report.values()):
         after = {t.name for t in spark.catalog.listTables()}
         assert after - before <= set()
+
+
+def test_training_rows_take_features_as_of_each_orders_creation(spark, small_dir):
+    rows = jobs.point_in_time_training_set(spark, small_dir)
+    assert rows.count() == rows.select("order_id").distinct().count()
+    counts = {
+        (r.order_id, r.event_ts): (r.driver_active_orders, r.restaurant_open_orders)
+        for r in jobs.point_in_time_counts(spark, small_dir).filter("status = 'CREATED'").collect()
+    }
+    silver = jobs.table(spark, small_dir, "silver_orders")
+    delivered = {r.order_id for r in silver.filter("status = 'DELIVERED'").select("order_id").collect()}
+    for r in rows.collect():
+        assert r.order_id in delivered and r.delivery_minutes >= 0
+        assert counts[(r.order_id, r.created_ts)] == (r.driver_active_orders, r.restaurant_open_orders)
