@@ -85,6 +85,33 @@ def trailing_rate(
     return rated.select("order_id", "restaurant_id", "event_ts", "restaurant_on_time_rate_rolling")
 
 
+FEATURE_DEFAULTS = {
+    "driver_active_orders": 0,
+    "restaurant_open_orders": 0,
+    "restaurant_on_time_rate_rolling": DEFAULT_ON_TIME_RATE,
+}
+
+
+def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Replace NULLs of the given columns by their defaults, keeping column types."""
+    return df.select(
+        *[
+            F.coalesce(F.col(c), F.lit(defaults[c]).cast(df.schema[c].dataType)).alias(c) if c in defaults else F.col(c)
+            for c in df.columns
+        ]
+    )
+
+
+def features_before_defaults(silver: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Feature rows with the looked-up counts and rate, NULL where nothing matched."""
+    keep = keep or []
+    base = silver.select("order_id", "restaurant_id", "driver_id", "eta_minutes", "event_ts", *keep)
+    with_driver = lookup(base, driver_load(silver), ["driver_id"], ["driver_active_orders"])
+    with_backlog = lookup(with_driver, restaurant_backlog(silver), ["restaurant_id"], ["restaurant_open_orders"])
+    history = trailing_rate(silver).select("order_id", "restaurant_id", "restaurant_on_time_rate_rolling")
+    return lookup(with_backlog, history, ["order_id", "restaurant_id"], ["restaurant_on_time_rate_rolling"])
+
+
 def eta_model_features(silver: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One feature row per Silver row, with the all-time load counts.
 
@@ -94,23 +121,10 @@ def eta_model_features(silver: DataFrame, keep: list[str] | None = None) -> Data
     Silver columns through (the feature mart needs the status).
     """
     keep = keep or []
-    base = silver.select("order_id", "restaurant_id", "driver_id", "eta_minutes", "event_ts", *keep)
-    with_driver = lookup(base, driver_load(silver), ["driver_id"], ["driver_active_orders"])
-    with_backlog = lookup(with_driver, restaurant_backlog(silver), ["restaurant_id"], ["restaurant_open_orders"])
-    history = trailing_rate(silver).select("order_id", "restaurant_id", "restaurant_on_time_rate_rolling")
-    with_rate = lookup(with_backlog, history, ["order_id", "restaurant_id"], ["restaurant_on_time_rate_rolling"])
-    return with_rate.select(
-        "order_id",
-        "restaurant_id",
-        "driver_id",
-        "eta_minutes",
-        "event_ts",
-        F.coalesce("driver_active_orders", F.lit(0).cast("long")).alias("driver_active_orders"),
-        F.coalesce("restaurant_open_orders", F.lit(0).cast("long")).alias("restaurant_open_orders"),
-        F.coalesce("restaurant_on_time_rate_rolling", F.lit(DEFAULT_ON_TIME_RATE)).alias(
-            "restaurant_on_time_rate_rolling"
-        ),
-        *keep,
+    filled = fill_defaults(features_before_defaults(silver, keep), FEATURE_DEFAULTS)
+    return filled.select(
+        "order_id", "restaurant_id", "driver_id", "eta_minutes", "event_ts",
+        "driver_active_orders", "restaurant_open_orders", "restaurant_on_time_rate_rolling", *keep,
     )
 
 

@@ -489,6 +489,73 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.point_in_time_training_set(silver, metrics.restaurant_ops_metrics(silver))
 
 
+# --- building blocks as jobs ---------------------------------------------------------
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current contents of the Silver table, read by path."""
+    return table(spark, data_dir, SILVER)
+
+
+def null_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Looked-up features with missing counts set to 0 and a missing on-time rate to 0.8."""
+    looked_up = features.features_before_defaults(table(spark, data_dir, SILVER))
+    return features.fill_defaults(looked_up, features.FEATURE_DEFAULTS).select(*FEATURE_COLUMNS)
+
+
+def staging_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging view of the hourly metrics: hours with at least one order."""
+    return metrics.staging_metrics(metrics.restaurant_ops_metrics(table(spark, data_dir, SILVER)))
+
+
+def composite_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Silver row with the trailing on-time rate of its order's delivery at that restaurant.
+
+    Joined on (order_id, restaurant_id); NULL keys and orders without a
+    delivered row get NULL (no default).
+    """
+    silver = table(spark, data_dir, SILVER)
+    rows = silver.select("order_id", "status", "restaurant_id", "event_ts")
+    history = features.trailing_rate(silver).select("order_id", "restaurant_id", "restaurant_on_time_rate_rolling")
+    return lookup(rows, history, ["order_id", "restaurant_id"], ["restaurant_on_time_rate_rolling"])
+
+
+def tumbling_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant and epoch-aligned hour: rows with an order id, mean value, mean ETA."""
+    return metrics.tumbling_window_metrics(
+        table(spark, data_dir, SILVER),
+        "restaurant_id",
+        "event_ts",
+        "1 hour",
+        [
+            F.count("order_id").alias("order_count"),
+            F.avg("order_value_usd").alias("avg_order_value"),
+            F.avg("eta_minutes").alias("avg_eta_minutes"),
+        ],
+    )
+
+
+def conditional_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant and hour: cancellations, rows and their unrounded ratio."""
+    hourly = metrics.tumbling_window_metrics(
+        table(spark, data_dir, SILVER),
+        "restaurant_id",
+        "event_ts",
+        "1 hour",
+        [F.count_if(F.col("status") == "CANCELED").alias("canceled_count"), F.count(F.lit(1)).alias("order_count")],
+    )
+    return hourly.select(
+        "restaurant_id", "window_start", "canceled_count", "order_count",
+        metrics.conditional_rate("canceled_count", "order_count").alias("cancel_rate"),
+    )
+
+
+def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly metrics rolled up per restaurant and day, without writing a table."""
+    hourly = metrics.restaurant_ops_metrics(table(spark, data_dir, SILVER))
+    return metrics.daily_rollup(metrics.staging_metrics(hourly))
+
+
 # --- models, backfills and end-to-end runs ---------------------------------------------
 
 
