@@ -4,6 +4,7 @@ from orderlake.streaming.landing import land_available, start_landing, start_str
 from orderlake.streaming.metrics import read_hourly_metrics, start_hourly_metrics
 from orderlake.streaming.refine import (
     RefineBatchWriter,
+    compact_silver,
     read_quarantine,
     read_silver,
     refine,
@@ -12,6 +13,7 @@ from orderlake.streaming.refine import (
 
 __all__ = [
     "RefineBatchWriter",
+    "compact_silver",
     "land_available",
     "read_hourly_metrics",
     "read_quarantine",

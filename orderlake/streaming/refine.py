@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +26,7 @@ from orderlake.functions.rules import Rule
 from orderlake.operators.contracts import rejected_rows, tag_rows, valid_rows
 from orderlake.operators.keyed import latest_per_key, upsert
 from orderlake.schemas import BRONZE_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
-from orderlake.sources.lake import append_batch, read_batch_log
+from orderlake.sources.lake import append_batch, read_batch_log, replace_table
 from orderlake.sources.streams import table_stream
 
 REFINE_TRIGGER = "30 seconds"
@@ -99,13 +100,52 @@ def _log_or_empty(spark: SparkSession, path: str, schema: T.StructType, keep_bat
         return spark.createDataFrame([], T.StructType(fields))
 
 
-def read_silver(spark: SparkSession, silver_log: str, base: DataFrame | None = None) -> DataFrame:
-    """Current Silver: the latest row per key over all batches, upserted onto ``base``."""
+def read_silver(
+    spark: SparkSession,
+    silver_log: str,
+    base: DataFrame | None = None,
+    after_batch: int | None = None,
+) -> DataFrame:
+    """Current Silver: the latest row per key over the batches, upserted onto ``base``.
+
+    ``after_batch`` skips batches already folded into ``base`` by
+    :func:`compact_silver`.
+    """
     batches = _log_or_empty(spark, silver_log, SILVER_SCHEMA, keep_batch=True)
+    if after_batch is not None:
+        batches = batches.filter(F.col("_batch") > after_batch)
     latest = latest_per_key(batches, SILVER_KEYS, ["_batch", *LANDING_ORDER]).drop("_batch")
     return latest if base is None else upsert(base, latest, SILVER_KEYS)
 
 
+def compact_silver(
+    spark: SparkSession,
+    silver_log: str,
+    snapshot_base: str,
+    name: str = "silver_orders",
+    base: DataFrame | None = None,
+    after_batch: int | None = None,
+) -> tuple[DataFrame, int | None]:
+    """Fold the batch log into a new Silver snapshot published under ``name``.
+
+    Returns the snapshot and the last batch folded into it; later reads pass
+    both to :func:`read_silver` so that only newer batches are resolved on
+    top.  Folding does not touch the log, so a failure leaves reads as they were.
+    """
+    log = _log_or_empty(spark, silver_log, SILVER_SCHEMA, keep_batch=True)
+    if after_batch is not None:
+        log = log.filter(F.col("_batch") > after_batch)
+    # Fix the batches to fold first, so batches committed meanwhile stay for later.
+    last = log.agg(F.max("_batch")).first()[0]
+    if last is None:
+        last = after_batch
+    else:
+        log = log.filter(F.col("_batch") <= last)
+    latest = latest_per_key(log, SILVER_KEYS, ["_batch", *LANDING_ORDER]).drop("_batch")
+    folded = latest if base is None else upsert(base, latest, SILVER_KEYS)
+    return replace_table(spark, name, folded.select(*SILVER_SCHEMA.fieldNames()), snapshot_base), last
+
+
 def read_quarantine(spark: SparkSession, quarantine_log: str) -> DataFrame:
     """Every rejected row once, however often its batch was retried."""
     return _log_or_empty(spark, quarantine_log, QUARANTINE_SCHEMA, keep_batch=False)

@@ -130,3 +130,22 @@ def test_streamed_hourly_metrics_take_late_events(spark, scratch):
     streamed = read_hourly_metrics(spark, f"{scratch}/m")
     batch = metrics.restaurant_ops_metrics(first.unionByName(late))
     assert _rows(streamed, METRICS_COLUMNS) == _rows(batch, METRICS_COLUMNS)
+
+
+def test_compacted_silver_plus_newer_batches_equals_the_whole_log(spark, scratch):
+    from orderlake.streaming.refine import compact_silver
+
+    rows, t = _landing_batches(spark)
+    writer = RefineBatchWriter(f"{scratch}/silver", f"{scratch}/quarantine")
+    writer(rows.filter(F.col("_ingested_at") == t[0]), 0)
+    writer(rows.filter(F.col("_ingested_at") == t[1]), 1)
+    snapshot, last = compact_silver(spark, f"{scratch}/silver", f"{scratch}/snapshots", name="silver_compacted")
+    assert last == 1
+    writer(rows.filter(F.col("_ingested_at") == t[2]), 2)
+    current = read_silver(spark, f"{scratch}/silver", base=snapshot, after_batch=last)
+    assert _rows(current, SILVER_COLUMNS) == _rows(read_silver(spark, f"{scratch}/silver"), SILVER_COLUMNS)
+    again, last_again = compact_silver(
+        spark, f"{scratch}/silver", f"{scratch}/snapshots", name="silver_compacted", base=snapshot, after_batch=last
+    )
+    assert last_again == 2
+    assert _rows(again, SILVER_COLUMNS) == _rows(refine(rows)[0], SILVER_COLUMNS)
