@@ -161,3 +161,36 @@ def test_training_rows_take_features_as_of_each_orders_creation(spark, small_dir
     for r in rows.collect():
         assert r.order_id in delivered and r.delivery_minutes >= 0
         assert counts[(r.order_id, r.created_ts)] == (r.driver_active_orders, r.restaurant_open_orders)
+
+
+def test_refresh_publishes_everything_when_the_gate_passes(spark, scratch):
+    from orderlake.plans import refresh
+    from rows import at, silver
+
+    # Made-up Silver rows that pass every check: unique order ids, amounts in range, fresh.
+    events = silver(
+        spark,
+        [
+            {"order_id": f"o{i}", "status": s, "event_ts": at(10, 5 * i), "driver_id": "d1", "eta_minutes": 30 + i}
+            for i, s in enumerate(["CREATED", "ACCEPTED", "PICKED_UP", "DELIVERED", "CANCELED", "DELIVERED"])
+        ],
+    )
+    now = dt.datetime(2024, 1, 1, 11, 0, tzinfo=UTC)
+    result = refresh.run_refresh(spark, events, scratch, now)
+    assert all(r.passed for r in result.report.collect())
+    assert result.metrics.count() == 1 and result.features.count() == 6
+    assert result.feature_mart.count() == 6 and result.daily_mart.count() == 1
+    assert {r.test_name: r.passed for r in result.tests.collect()} == {
+        "fct_eta_features.order_id.unique": True,
+        "fct_eta_features.order_id.not_null": True,
+        "fct_eta_features.eta_minutes.not_null": True,
+        "dim_restaurant_daily_performance.restaurant_id.not_null": True,
+        "dim_restaurant_daily_performance.cancel_rate.accepted_range": True,
+    }
+    for name in (refresh.METRICS_TABLE, refresh.FEATURES_TABLE, refresh.FEATURE_MART_TABLE, refresh.DAILY_MART_TABLE):
+        assert spark.catalog.tableExists(name)
+    assert spark.table(refresh.STAGED_METRICS_VIEW).count() == 1
+    assert spark.table(refresh.STAGED_FEATURES_VIEW).columns[-1] == "event_ts"
+    later = silver(spark, [{"order_id": "o9", "status": "CREATED", "event_ts": at(10, 50)}])
+    mart = refresh.load_feature_mart(spark, events.unionByName(later), result.metrics, scratch)
+    assert mart.count() == 7
