@@ -149,10 +149,28 @@ def latest_feature_per_order(features_with_status: DataFrame) -> DataFrame:
 def feature_mart(silver: DataFrame, metrics: DataFrame) -> DataFrame:
     """One row per order: its latest features and its hour's restaurant metrics.
 
-    The hour is the metrics window with ``window_start <= event_ts <
-    window_end``; a NULL restaurant or a missing hour gives NULL metrics.
+    Each order's latest Silver row is chosen first (event time, then
+    lifecycle order, then status text), and features are looked up for those
+    rows only, so the lookups handle one row per order rather than one per
+    event.  The counts and rates still come from all of Silver.  The hour is
+    the metrics window with ``window_start <= event_ts < window_end``; a NULL
+    restaurant or a missing hour gives NULL metrics.
     """
-    latest = latest_feature_per_order(eta_model_features(silver, keep=["status"]))
+    ranked = silver.select(
+        "order_id", "event_ts", status_rank(F.col("status")).alias("_rank"), "status",
+        "restaurant_id", "driver_id", "eta_minutes",
+    )
+    latest_rows = latest_per_key(ranked, ["order_id"], ["event_ts", "_rank", "status"])
+    with_driver = lookup(latest_rows, driver_load(silver), ["driver_id"], ["driver_active_orders"])
+    with_backlog = lookup(with_driver, restaurant_backlog(silver), ["restaurant_id"], ["restaurant_open_orders"])
+    history = trailing_rate(silver).select("order_id", "restaurant_id", "restaurant_on_time_rate_rolling")
+    with_rate = lookup(with_backlog, history, ["order_id", "restaurant_id"], ["restaurant_on_time_rate_rolling"])
+    filled = fill_defaults(with_rate, FEATURE_DEFAULTS).select(
+        "order_id", "event_ts", "_rank", "status", "restaurant_id", "driver_id", "eta_minutes",
+        "driver_active_orders", "restaurant_open_orders", "restaurant_on_time_rate_rolling",
+    )
+    # Several delivered rows of one order at one restaurant give several rates.
+    latest = latest_per_key(filled, ["order_id"], ["event_ts", "_rank", "status"])
     keyed = latest.withColumn("_hour", hour_start(F.col("event_ts")))
     hourly = metrics.select(
         "restaurant_id",
