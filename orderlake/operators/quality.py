@@ -8,6 +8,7 @@ checks there are, and the report is a few rows built from that one result.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from orderlake.schemas import CHECK_COLUMNS
 
+_LOG = logging.getLogger("orderlake.quality")
+
 
 @dataclass(frozen=True)
 class Check:
@@ -120,14 +123,19 @@ def failed_checks(report: DataFrame) -> DataFrame:
     return report.filter(~F.col("passed")).select("check_name")
 
 
-def assert_passes(report: DataFrame, emit: Callable[[dict], None] = print) -> list[dict]:
+def assert_passes(report: DataFrame, emit: Callable[[dict], None] | None = None) -> list[dict]:
     """Emit every result, then raise naming all failed checks.
 
-    The report has one row per check, so collecting it is bounded.
+    Results go to ``emit`` when given, else to the ``orderlake.quality`` log
+    (failures as warnings).  The report has one row per check, so collecting
+    it is bounded.
     """
     rows = [r.asDict() for r in report.collect()]
     for row in rows:
-        emit(row)
+        if emit is not None:
+            emit(row)
+        else:
+            _LOG.log(logging.INFO if row["passed"] else logging.WARNING, "%s", row)
     failed = [r["check_name"] for r in rows if not r["passed"]]
     if failed:
         raise QualityGateError(failed, rows)
@@ -168,11 +176,22 @@ def source_freshness(sources: list[FreshnessSource], now: dt.datetime) -> DataFr
     return out
 
 
-def column_tests(
-    feature_mart: DataFrame, daily_mart: DataFrame
-) -> DataFrame:
-    """The mart column tests: each returns its number of offending rows or values."""
-    mart_counts = feature_mart.agg(
+def _test_rows(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    return df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("test_name"), F.col(col).cast("long").alias("failures"))
+                    for name, col in pairs
+                ]
+            )
+        )
+    )
+
+
+def feature_mart_tests(feature_mart: DataFrame) -> DataFrame:
+    """Feature mart tests: order id unique (repeated values) and present, ETA present."""
+    counts = feature_mart.agg(
         F.count_if(F.col("order_id").isNull()).alias("order_nulls"),
         F.count_if(F.col("eta_minutes").isNull()).alias("eta_nulls"),
     )
@@ -183,44 +202,44 @@ def column_tests(
         .filter(F.col("count") > 1)
         .agg(F.count(F.lit(1)).alias("repeated"))
     )
-    daily_counts = daily_mart.agg(
+    out = _test_rows(repeated, [("fct_eta_features.order_id.unique", "repeated")]).unionByName(
+        _test_rows(
+            counts,
+            [
+                ("fct_eta_features.order_id.not_null", "order_nulls"),
+                ("fct_eta_features.eta_minutes.not_null", "eta_nulls"),
+            ],
+        )
+    )
+    return out.withColumn("passed", F.col("failures") == 0)
+
+
+def daily_mart_tests(daily_mart: DataFrame) -> DataFrame:
+    """Daily mart tests: restaurant present, cancel rate within [0, 1]."""
+    counts = daily_mart.agg(
         F.count_if(F.col("restaurant_id").isNull()).alias("restaurant_nulls"),
         F.count_if(
             F.col("cancel_rate").isNotNull() & ((F.col("cancel_rate") < 0) | (F.col("cancel_rate") > 1))
         ).alias("rate_outside"),
     )
-
-    def rows(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-        return df.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(name).alias("test_name"), F.col(col).cast("long").alias("failures"))
-                        for name, col in pairs
-                    ]
-                )
-            )
-        )
-
-    out = (
-        rows(repeated, [("fct_eta_features.order_id.unique", "repeated")])
-        .unionByName(
-            rows(
-                mart_counts,
-                [
-                    ("fct_eta_features.order_id.not_null", "order_nulls"),
-                    ("fct_eta_features.eta_minutes.not_null", "eta_nulls"),
-                ],
-            )
-        )
-        .unionByName(
-            rows(
-                daily_counts,
-                [
-                    ("dim_restaurant_daily_performance.restaurant_id.not_null", "restaurant_nulls"),
-                    ("dim_restaurant_daily_performance.cancel_rate.accepted_range", "rate_outside"),
-                ],
-            )
-        )
+    out = _test_rows(
+        counts,
+        [
+            ("dim_restaurant_daily_performance.restaurant_id.not_null", "restaurant_nulls"),
+            ("dim_restaurant_daily_performance.cancel_rate.accepted_range", "rate_outside"),
+        ],
     )
     return out.withColumn("passed", F.col("failures") == 0)
+
+
+def column_tests(feature_mart: DataFrame, daily_mart: DataFrame) -> DataFrame:
+    """The mart column tests: each returns its number of offending rows or values."""
+    return feature_mart_tests(feature_mart).unionByName(daily_mart_tests(daily_mart))
+
+
+def log_results(report: DataFrame, logger: logging.Logger) -> list[dict]:
+    """Log every row of a small test report; failed tests as warnings."""
+    rows = [r.asDict() for r in report.collect()]
+    for row in rows:
+        logger.log(logging.INFO if row.get("passed") else logging.WARNING, "%s", row)
+    return rows

@@ -10,6 +10,7 @@ read back from the written tables.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,6 +49,8 @@ DEFAULT_NOW = dt.datetime(2025, 6, 12, 0, 30, tzinfo=UTC)
 # The cut between the first and second write of the rewrite jobs.
 SPLIT_AT = dt.datetime(2025, 6, 6, 0, 0, tzinfo=UTC)
 
+LOG = logging.getLogger("orderlake.jobs")
+
 MESSAGES = "order_messages"
 BRONZE = "bronze_orders"
 SILVER = "silver_orders"
@@ -227,20 +230,24 @@ def staging_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eta_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First load of the feature mart into an empty mart, then its column tests."""
+    """First load of the feature mart into an empty mart, then its column tests (logged)."""
     root = work_dir(spark, "eta_feature_mart")
     silver = table(spark, data_dir, SILVER)
     hourly = metrics.restaurant_ops_metrics(silver)
     if spark.catalog.tableExists(refresh.FEATURE_MART_TABLE):
         spark.sql(f"DROP TABLE {refresh.FEATURE_MART_TABLE}")
-    return refresh.load_feature_mart(spark, silver, hourly, root)
+    mart = refresh.load_feature_mart(spark, silver, hourly, root)
+    quality.log_results(quality.feature_mart_tests(mart), LOG)
+    return mart
 
 
 def daily_performance_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily restaurant performance from staged hourly metrics; replace the mart."""
+    """Daily restaurant performance from staged hourly metrics; replace the mart, test it (logged)."""
     root = work_dir(spark, "daily_performance_mart")
     hourly = metrics.restaurant_ops_metrics(table(spark, data_dir, SILVER))
-    return refresh.publish_daily_mart(spark, hourly, root)
+    daily = refresh.publish_daily_mart(spark, hourly, root)
+    quality.log_results(quality.daily_mart_tests(daily), LOG)
+    return daily
 
 
 def weighted_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
