@@ -149,3 +149,21 @@ def test_compacted_silver_plus_newer_batches_equals_the_whole_log(spark, scratch
     )
     assert last_again == 2
     assert _rows(again, SILVER_COLUMNS) == _rows(refine(rows)[0], SILVER_COLUMNS)
+
+
+def test_batch_that_failed_between_its_two_writes_is_replayed_once(spark, scratch):
+    from orderlake.operators.contracts import rejected_rows, tag_rows, valid_rows
+    from orderlake.operators.keyed import latest_per_key
+    from orderlake.sources.lake import append_batch
+
+    rows, t = _landing_batches(spark)
+    batch = rows.filter(F.col("_ingested_at") == t[1])
+    tagged = tag_rows(batch)
+    # The first attempt wrote Silver and failed before writing Quarantine.
+    append_batch(latest_per_key(valid_rows(tagged), ["order_id", "status"], ["_ingested_at", "kafka_ts", "partition", "offset"]),
+                 f"{scratch}/silver", 1)
+    RefineBatchWriter(f"{scratch}/silver", f"{scratch}/quarantine")(batch, 1)
+    assert _rows(read_quarantine(spark, f"{scratch}/quarantine"), QUARANTINE_COLUMNS) == _rows(
+        rejected_rows(tagged), QUARANTINE_COLUMNS
+    )
+    assert _rows(read_silver(spark, f"{scratch}/silver"), SILVER_COLUMNS) == _rows(refine(batch)[0], SILVER_COLUMNS)
