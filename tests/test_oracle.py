@@ -9,7 +9,7 @@ from orderlake.plans import jobs, streams
 from orderlake.plans.oracle import oracle_queries
 
 ORACLE = oracle_queries()
-ORDERED = {"check_suite", "lifecycle_check_suite", "quality_gate"}
+ORDERED = {"check_suite", "lifecycle_check_suite", "quality_gate", "gated_refresh"}
 
 
 def job(name):
