@@ -25,7 +25,8 @@ from orderlake.functions.timeparse import hour_start
 from orderlake.operators.joins import lookup
 from orderlake.operators.keyed import latest_per_key
 from orderlake.operators.sequence import next_in_group, running_totals, trailing_mean
-from orderlake.schemas import FEATURE_COLUMNS, FEATURE_MART_COLUMNS
+from orderlake.operators.metrics import order_deliveries
+from orderlake.schemas import FEATURE_COLUMNS, FEATURE_MART_COLUMNS, STAGED_FEATURE_COLUMNS
 from orderlake.session import materialize
 
 ON_TIME_LIMIT_MINUTES = 45
@@ -130,8 +131,6 @@ def eta_model_features(silver: DataFrame, keep: list[str] | None = None) -> Data
 
 def staging_features(features: DataFrame) -> DataFrame:
     """Feature rows with an order id, event time last."""
-    from orderlake.schemas import STAGED_FEATURE_COLUMNS
-
     return features.filter(F.col("order_id").isNotNull()).select(*STAGED_FEATURE_COLUMNS)
 
 
@@ -404,8 +403,6 @@ def point_in_time_training_set(silver: DataFrame, metrics_table: DataFrame) -> D
     Every feature uses only events strictly before the creation instant, so
     the rows are what a model sees when it quotes an ETA.
     """
-    from orderlake.operators.metrics import order_deliveries
-
     deliveries = order_deliveries(silver).filter(F.col("delivery_minutes") >= 0)
     created = silver.filter(F.col("status") == "CREATED").select("order_id", "event_ts")
     counts = point_in_time_counts(silver).filter(F.col("status") == "CREATED").select(

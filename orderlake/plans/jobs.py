@@ -22,7 +22,7 @@ from orderlake.functions.timeparse import day_start
 from orderlake.operators import contracts, features, ingest, keyed, metrics, quality
 from orderlake.operators.joins import interval_join as join_intervals
 from orderlake.operators.joins import lookup
-from orderlake.plans import refresh, training
+from orderlake.plans import refresh, streams, training
 from orderlake.schemas import (
     FEATURE_COLUMNS,
     FEATURE_MART_COLUMNS,
@@ -626,8 +626,6 @@ def full_refresh_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     message; when it fails, later stages are reported as skipped and
     nothing downstream is written.
     """
-    from orderlake.plans import streams
-
     root = work_dir(spark, "full_refresh_from_messages")
     report: list[tuple] = []
     streams.land_into(spark, data_dir, f"{root}/bronze", f"{root}/_checkpoints/bronze")
