@@ -572,6 +572,13 @@ def eta_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_evaluate(spark, silver, metrics.restaurant_ops_metrics(silver))
 
 
+def eta_model_training_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the ETA model on features as of each order's creation; held-out accuracy vs the quoted ETA."""
+    silver = table(spark, data_dir, SILVER)
+    rows = features.point_in_time_training_set(silver, metrics.restaurant_ops_metrics(silver))
+    return training.fit_and_score(spark, training.point_in_time_training_set(rows), training.POINT_IN_TIME_INPUTS)
+
+
 def incremental_mart_lookback(
     spark: SparkSession, data_dir: str, lookback: dt.timedelta = dt.timedelta(hours=2)
 ) -> DataFrame:

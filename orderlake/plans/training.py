@@ -79,16 +79,47 @@ def _score(spark: SparkSession, name: str, predictions: DataFrame, train_rows: i
 
 
 def train_and_evaluate(spark: SparkSession, silver: DataFrame, metrics_table: DataFrame) -> DataFrame:
-    """Fit the model on the training orders; report held-out accuracy.
+    """Fit the model on the mart's features; report held-out accuracy.
 
     One row for the model and one for the quoted-ETA baseline.
     """
-    data = training_set(feature_mart(silver, metrics_table), delivery_minutes(silver)).cache()
+    data = training_set(feature_mart(silver, metrics_table), delivery_minutes(silver))
+    return fit_and_score(spark, data, FEATURE_INPUTS)
+
+
+# Inputs of the leak-free model: the quoted ETA and features as of creation.
+POINT_IN_TIME_INPUTS = [
+    "eta_minutes",
+    "driver_active_orders",
+    "restaurant_open_orders",
+    "on_time_rate",
+    "last_hour_cancel_rate",
+    "last_hour_avg_eta",
+]
+
+
+def point_in_time_training_set(rows: DataFrame) -> DataFrame:
+    """Leak-free training rows with unknown inputs given neutral stand-ins."""
+    return rows.filter(F.col("quoted_eta_minutes").isNotNull()).select(
+        "order_id",
+        F.col("quoted_eta_minutes").cast("double").alias("eta_minutes"),
+        F.col("driver_active_orders").cast("double").alias("driver_active_orders"),
+        F.col("restaurant_open_orders").cast("double").alias("restaurant_open_orders"),
+        F.col("on_time_rate").cast("double").alias("on_time_rate"),
+        F.coalesce("last_hour_cancel_rate", F.lit(0.0)).alias("last_hour_cancel_rate"),
+        F.coalesce("last_hour_avg_eta", F.col("quoted_eta_minutes").cast("double")).alias("last_hour_avg_eta"),
+        "delivery_minutes",
+    )
+
+
+def fit_and_score(spark: SparkSession, data: DataFrame, inputs: list[str]) -> DataFrame:
+    """Fit on the training orders of ``data``; score it and the quoted ETA on held-out orders."""
+    data = data.cache()
     try:
         train, test = held_out(data)
         model = Pipeline(
             stages=[
-                VectorAssembler(inputCols=FEATURE_INPUTS, outputCol="features"),
+                VectorAssembler(inputCols=inputs, outputCol="features"),
                 LinearRegression(
                     featuresCol="features", labelCol="delivery_minutes", loss="huber",
                     solver="l-bfgs", regParam=0.01, maxIter=200,

@@ -195,3 +195,9 @@ def test_refresh_publishes_everything_when_the_gate_passes(spark, scratch):
     later = silver(spark, [{"order_id": "o9", "status": "CREATED", "event_ts": at(10, 50)}])
     mart = refresh.load_feature_mart(spark, events.unionByName(later), result.metrics, scratch)
     assert mart.count() == 7
+
+
+def test_leak_free_eta_model_beats_the_quoted_eta_on_held_out_orders(spark, mid_dir):
+    report = {r.model: r for r in jobs.eta_model_training_point_in_time(spark, mid_dir).collect()}
+    model, baseline = report["linear_regression"], report["quoted_eta"]
+    assert model.test_rows > 100 and model.rmse < baseline.rmse
