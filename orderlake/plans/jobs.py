@@ -464,10 +464,11 @@ def external_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = T.StructType(schema_fields)
     early = hourly.filter(_before("window_start", SPLIT_AT))
     late = hourly.filter(~_before("window_start", SPLIT_AT))
-    early.repartition("window_start").write.partitionBy("window_start").mode("append").parquet(location)
+    writers = spark.sparkContext.defaultParallelism
+    early.repartition(writers, "window_start").write.partitionBy("window_start").mode("append").parquet(location)
     name = "restaurant_ops_metrics_external"
     publish_table(spark, name, location, schema, partition_by=["window_start"])
-    late.repartition("window_start").write.partitionBy("window_start").mode("append").parquet(location)
+    late.repartition(writers, "window_start").write.partitionBy("window_start").mode("append").parquet(location)
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     return spark.table(name).select(*METRICS_COLUMNS)
