@@ -38,11 +38,21 @@ def _typed(value: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"unsupported payload type {data_type}")
 
 
+def _object_shaped(text: Column) -> Column:
+    """Text that, without surrounding JSON whitespace, starts with '{' and ends with '}'.
+
+    The parser stops after the first complete object, so this rejects text
+    with anything after it without parsing twice.
+    """
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    return bare.startswith("{") & bare.endswith("}")
+
+
 def parse_json_fields(
     text: Column, fields: list[tuple[str, T.DataType]] = ORDER_EVENT_FIELDS
 ) -> list[Column]:
     """One typed column per declared field of a JSON object held in ``text``."""
-    parsed = F.from_json(text, _variant_schema(fields))
+    parsed = F.when(_object_shaped(text), F.from_json(text, _variant_schema(fields)))
     return [_typed(parsed[name], dtype).alias(name) for name, dtype in fields]
 
 

@@ -97,6 +97,8 @@ def test_payload_parse_is_strict_about_json_types(spark):
         b"",
         None,
         b'{"customer_id": null, "status": "CREATED", "extra": {"order_id": "inner"}}',
+        b'{"order_id": "c"} trailing',
+        b' \n{"order_id": "d"}\n ',
     ]
     out = ingest.flatten_messages(messages(spark, payloads)).orderBy("offset").collect()
     assert (out[0].order_id, out[0].order_value_usd, out[0].eta_minutes, out[0].lat) == ("aé", 12.0, 30, 1.5)
@@ -104,6 +106,7 @@ def test_payload_parse_is_strict_about_json_types(spark):
     for broken in out[2:5]:
         assert all(broken[c] is None for c in ["order_id", "source", "status", "order_value_usd"])
     assert (out[5].customer_id, out[5].status, out[5].order_id) == (None, "CREATED", None)
+    assert out[6].order_id is None and out[7].order_id == "d"
 
 
 def test_landing_keeps_every_message_and_decodes_text(spark):
