@@ -46,3 +46,27 @@ def test_interval_join_is_an_equi_join_on_key_and_hour(spark, small_dir):
     plan = _plan(jobs.interval_join(spark, small_dir))
     join = next(line for line in plan.split("\n") if "Join" in line and "Outer" in line)
     assert "HashJoin" in join or "SortMergeJoin" in join
+
+
+def test_null_key_rows_spread_over_reducers_in_a_sort_merge_lookup(spark):
+    from pyspark.sql import functions as F
+
+    from orderlake.operators.joins import lookup
+
+    # Made-up rows: nine in ten have no driver, as a lifecycle's CREATED rows do.
+    left = spark.range(4000).select(
+        F.col("id"), F.when(F.col("id") % 10 == 0, F.concat(F.lit("d"), (F.col("id") % 7).cast("string"))).alias("driver_id")
+    )
+    right = spark.createDataFrame([(f"d{i}", i) for i in range(7)], "driver_id string, load long")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lookup(left, right, ["driver_id"], ["load"])
+        assert "SortMergeJoin" in _plan(joined)
+        reducers = joined.filter(F.col("driver_id").isNull()).select(F.spark_partition_id().alias("p")).distinct().count()
+        assert reducers > 1
+        assert joined.count() == 4000 and joined.filter(F.col("load").isNotNull()).count() == 400
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
