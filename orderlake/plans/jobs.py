@@ -261,14 +261,17 @@ def status_filter(spark: SparkSession, data_dir: str, statuses: list[str] | None
 
 
 def driver_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver: all-time Silver rows in ACCEPTED or PICKED_UP (NULL driver is one row)."""
     return features.driver_load(table(spark, data_dir, SILVER))
 
 
 def restaurant_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant: all-time Silver rows in CREATED or ACCEPTED (NULL restaurant is one row)."""
     return features.restaurant_backlog(table(spark, data_dir, SILVER))
 
 
 def trailing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery: on-time share of the restaurant's 49 previous deliveries (NULL for the first)."""
     return features.trailing_rate(table(spark, data_dir, SILVER))
 
 
@@ -291,27 +294,33 @@ def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver row count, distinct and NULL order ids, and latest event time, in one pass."""
     return metrics.table_profile(table(spark, data_dir, SILVER))
 
 
 def point_in_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver load and restaurant backlog as they stood just before each Silver row."""
     return features.point_in_time_counts(table(spark, data_dir, SILVER))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leak-free on-time rate from earlier deliveries and the last closed hour's metrics per row."""
     silver = table(spark, data_dir, SILVER)
     return features.point_in_time_features(silver, metrics.restaurant_ops_metrics(silver))
 
 
 def order_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's latest event (time, then lifecycle order) with its number of rows."""
     return features.order_current_status(table(spark, data_dir, SILVER))
 
 
 def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message log row count and latest time, with sketched distinct keys and payloads."""
     return metrics.approx_message_profile(table(spark, data_dir, MESSAGES))
 
 
 def approx_distinct_orders_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant and hour: event rows and a sketched count of distinct orders."""
     return metrics.approx_distinct_per_window(table(spark, data_dir, SILVER), "restaurant_id", "event_ts", "order_id")
 
 
@@ -355,22 +364,26 @@ def message_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str, column: str = "customer_id") -> DataFrame:
+    """NULL count of one Bronze column (default customer_id); passes at 0."""
     return quality.run_checks(table(spark, data_dir, BRONZE), [quality.not_null(column)])
 
 
 def check_unique(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Silver rows minus distinct value tuples of the columns (default order_id); passes at 0."""
     return quality.run_checks(table(spark, data_dir, SILVER), [quality.unique(columns or ["order_id"])])
 
 
 def check_between(
     spark: SparkSession, data_dir: str, column: str = "order_value_usd", low: float = 0, high: float = 10000
 ) -> DataFrame:
+    """Non-NULL Silver values outside an inclusive range (NaN outside); passes at 0."""
     return quality.run_checks(table(spark, data_dir, SILVER), [quality.between(column, low, high)])
 
 
 def check_freshness(
     spark: SparkSession, data_dir: str, column: str = "event_ts", limit: float = 60, now: dt.datetime = DEFAULT_NOW
 ) -> DataFrame:
+    """Minutes from the latest Silver event time to ``now``; passes within the limit."""
     return quality.run_checks(table(spark, data_dir, SILVER), [quality.freshness(column, limit, now)])
 
 
