@@ -5,12 +5,11 @@ Each source gets a target number of words.  A document of a source with rate
 once more with the remaining probability.  The cube method settles these
 fractions: it moves the probabilities of three documents at a time along the
 direction that changes neither their expected words nor their expected number,
-until one of them reaches 0 or 1.  Documents are settled from the longest to
-the shortest, so the two that remain open in a block are short.
+until one of them reaches 0 or 1.
 
 Blocks of a source are settled apart; what they leave open (two documents at
-most) is gathered into new blocks until one block remains, whose last two
-documents are rounded to come nearest to the open words.
+most) is gathered into new blocks until one block remains.  Its last two
+documents are rounded, and a few shorter ones switched to make up for that.
 
 A NULL text has no words; a NULL source is a source of its own, the last.
 Rows that agree in id, source and text are settled as one.  Reruns agree.
@@ -85,12 +84,18 @@ def cube_flight(sizes: np.ndarray, shares: np.ndarray, rng: np.random.Generator)
 
 
 def land(sizes: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Round the last open shares so that their words come nearest to what was expected."""
-    last = np.flatnonzero((shares > 0) & (shares < 1))
-    wanted = float((sizes[last] * shares[last]).sum())
-    choices = itertools.product((0.0, 1.0), repeat=len(last))
-    out = shares.copy()
-    out[last] = min(choices, key=lambda c: abs(float(np.dot(sizes[last], c)) - wanted))
+    """Round the last open shares, then make up for their words with shorter documents.
+
+    From the longest on, a document is switched if that brings the words taken
+    nearer to what was expected, so the rest is less than the shortest can mend.
+    """
+    out = np.round(shares)
+    excess = float(np.dot(sizes, out - shares))
+    for unit in np.argsort(-sizes, kind="stable").tolist():
+        change = float(sizes[unit]) * (1 - 2 * out[unit])
+        if abs(excess + change) < abs(excess):
+            out[unit] = 1 - out[unit]
+            excess += change
     return out
 
 
