@@ -228,7 +228,7 @@ def label_copies(
 ) -> DataFrame:
     """Every row without its text, with ``keep_id``, ``group_size`` and ``kept``.
 
-    ``df`` must not have columns of these three names.
+    Columns of ``df`` that already have one of these names are replaced.
     """
     rows, schema = _prepared(df, text_col, id_col)
     local = materialize(rows.mapInArrow(_collapse(table_bytes, keep_all=True), schema))
@@ -237,7 +237,7 @@ def label_copies(
         _settle(table_bytes), "part long, keep_id long, keep_part long, group_size long"
     )
     return local.join(settled, "part").select(
-        *[F.col(f"row.`{c}`").alias(c) for c in df.columns if c != text_col],
+        *[F.col(f"row.`{c}`").alias(c) for c in df.columns if c not in (text_col, "keep_id", "group_size", "kept")],
         "keep_id", "group_size", (F.col("leads") & (F.col("part") == F.col("keep_part"))).alias("kept"),
     )
 
