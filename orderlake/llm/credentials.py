@@ -97,9 +97,12 @@ def linked_parts(scans: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
 
 
 def scan_secrets(df: DataFrame, text_col: str = "text", scope: int = SCOPE_CHARS) -> DataFrame:
-    """Every row without its text, with ``strong`` spans and ``linked`` weak ones."""
+    """Every row without its text, with ``strong`` spans and ``linked`` weak ones.
+
+    Columns already named strong or linked are replaced.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    others = [c for c in df.columns if c != text_col]
+    others = [c for c in df.columns if c not in (text_col, "strong", "linked")]
     scans = materialize(
         df.select(
             F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in others]).alias("row"),

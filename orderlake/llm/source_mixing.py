@@ -7,9 +7,10 @@ fractions: it moves the probabilities of three documents at a time along the
 direction that changes neither their expected words nor their expected number,
 until one of them reaches 0 or 1.
 
-Blocks of a source are settled apart; what they leave open (two documents at
-most) is gathered into new blocks until one block remains.  Its last two
-documents are rounded, and a few shorter ones switched to make up for that.
+Blocks of a source are settled apart.  What they leave open, two documents at
+most and a small reserve of all sizes, is gathered into new blocks until one
+block remains.  Its last two documents are rounded, and a few shorter ones
+switched to make up for that.
 
 A NULL text has no words; a NULL source is a source of its own, the last.
 Rows that agree in id, source and text are settled as one.  Reruns agree.
@@ -31,6 +32,8 @@ from orderlake.sources.lake import read_table
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_ROWS = 4096
+# Documents that each block of several leaves open, so that the last one can make up for any size.
+RESERVE = 64
 MAX_SOURCES = 100_000
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _UNITS = "source string, id long, text_hash long, size long, n long, rate double, share double, open_rows long"
@@ -103,9 +106,12 @@ def _settle_block(block: pd.DataFrame) -> pd.DataFrame:
     block = block.sort_values(["size", "id", "text_hash"], ascending=False, kind="stable")
     sizes = (block["size"] * block["n"]).to_numpy()
     seed = zlib.crc32(f"{block['source'].iloc[0]}/{block['block'].iloc[0]}/{len(block)}".encode())
-    shares = cube_flight(sizes, block["share"].to_numpy(), np.random.default_rng(seed))
+    rng, shares = np.random.default_rng(seed), block["share"].to_numpy().copy()
     if block["open_rows"].iloc[0] <= BLOCK_ROWS:
-        shares = land(sizes, shares)
+        shares = land(sizes, cube_flight(sizes, shares, rng))
+    else:
+        moving = np.arange(len(block)) % max(len(block) // RESERVE, 2) > 0
+        shares[moving] = cube_flight(sizes[moving], shares[moving], rng)
     return block.assign(share=shares).drop(columns="block")
 
 
