@@ -1,7 +1,7 @@
 """Column-level helpers: time parsing, JSON payloads, row rules, lifecycle."""
 
 from orderlake.functions.lifecycle import LIFECYCLE, status_rank
-from orderlake.functions.payload import encode_json_object, encode_key, parse_json_fields
+from orderlake.functions.payload import encode_json_object, encode_key, with_json_fields
 from orderlake.functions.rules import Rule, broken_rules, order_contract
 from orderlake.functions.timeparse import day_start, format_iso_utc, hour_start, parse_iso_instant
 
@@ -16,6 +16,6 @@ __all__ = [
     "hour_start",
     "order_contract",
     "parse_iso_instant",
-    "parse_json_fields",
+    "with_json_fields",
     "status_rank",
 ]

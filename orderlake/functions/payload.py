@@ -4,13 +4,13 @@ Parsing is strict about JSON types: a text field takes only a JSON string,
 a double field only a JSON number, an integer field only a JSON integer.
 Anything else (a quoted amount, a number where text is declared) is NULL
 for that field alone.  Text that is not one JSON object gives NULL in
-every field.  Each declared field is read as a VARIANT in one parse of the
-text and then checked for its JSON type, all inside the JVM.
+every field.  Each text is parsed once: declared fields are read as VARIANT
+and then checked for their JSON types, all inside the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,10 +20,6 @@ _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _NUMBER_TYPES = _INTEGER_TYPES + ["FLOAT", "DOUBLE"]
 
 
-def _variant_schema(fields: list[tuple[str, T.DataType]]) -> str:
-    return ", ".join(f"`{name}` VARIANT" for name, _ in fields)
-
-
 def _typed(value: Column, data_type: T.DataType) -> Column:
     kind = F.schema_of_variant(value)
     if isinstance(data_type, T.StringType):
@@ -38,28 +34,35 @@ def _typed(value: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"unsupported payload type {data_type}")
 
 
-def _object_shaped(text: Column) -> Column:
-    """Text that, without surrounding JSON whitespace, starts with '{' and ends with '}'.
+def _array_schema(fields: list[tuple[str, T.DataType]]) -> str:
+    return f"array<struct<{', '.join(f'`{name}`: VARIANT' for name, _ in fields)}>>"
 
-    The parser stops after the first complete object, so this rejects text
-    with anything after it without parsing twice.
-    """
+
+def _object_shaped(text: Column) -> Column:
+    """Text that, without surrounding JSON whitespace, starts with '{' and ends with '}'."""
     bare = F.btrim(text, F.lit(" \t\r\n"))
     return bare.startswith("{") & bare.endswith("}")
 
 
-def parse_json_fields(
-    text: Column, fields: list[tuple[str, T.DataType]] = ORDER_EVENT_FIELDS
-) -> list[Column]:
-    """One typed column per declared field of a JSON object held in ``text``."""
-    parsed = F.when(_object_shaped(text), F.from_json(text, _variant_schema(fields)))
-    return [_typed(parsed[name], dtype).alias(name) for name, dtype in fields]
+def with_json_fields(
+    df: DataFrame, text: Column, fields: list[tuple[str, T.DataType]] = ORDER_EVENT_FIELDS
+) -> DataFrame:
+    """``df`` with one typed column per declared field of the JSON object held in ``text``.
+
+    The parser stops after the first complete value, so the text is read as the
+    only element of an array, which anything after the object breaks.  What it
+    finds passes through a one-element ``explode``: merged into one projection,
+    every use of a field would parse the text again.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _array_schema(fields))
+    parsed = df.select("*", _object_shaped(text).alias("_shaped"), F.explode(F.array(elements)).alias("_elements"))
+    found = F.when(F.col("_shaped") & (F.size("_elements") == 1), F.get("_elements", F.lit(0)))
+    return parsed.select(*[F.col(c) for c in df.columns], *[_typed(found[name], dtype).alias(name) for name, dtype in fields])
 
 
-def json_string_field(text: Column, name: str) -> Column:
-    """A top-level field of a JSON object when it is a JSON string, else NULL."""
-    parsed = F.from_json(text, _variant_schema([(name, T.StringType())]))
-    return _typed(parsed[name], T.StringType())
+def json_string_field(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """``df`` with a top-level field of a JSON object, where it is a JSON string, else NULL."""
+    return with_json_fields(df, text, [(name, T.StringType())])
 
 
 def encode_json_object(columns: list[Column]) -> Column:

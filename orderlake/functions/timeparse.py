@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# date, time, optional fraction (1-9 digits), optional zone (Z or +hh:mm)
-ISO_DATETIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?$"
+# date, hour and minute, optional second with optional fraction (1-9 digits), optional zone (Z or +hh:mm)
+ISO_DATETIME_PATTERN = r"\A(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:\d{2})?\z"
 
 # The canonical form every accepted text is rewritten to before parsing.
 CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -30,12 +30,15 @@ def parse_iso_instant(text: Column) -> Column:
     """
     date = F.regexp_extract(text, ISO_DATETIME_PATTERN, 1)
     clock = F.regexp_extract(text, ISO_DATETIME_PATTERN, 2)
-    fraction = F.regexp_extract(text, ISO_DATETIME_PATTERN, 3)
-    zone = F.regexp_extract(text, ISO_DATETIME_PATTERN, 4)
+    second = F.regexp_extract(text, ISO_DATETIME_PATTERN, 3)
+    fraction = F.regexp_extract(text, ISO_DATETIME_PATTERN, 4)
+    zone = F.regexp_extract(text, ISO_DATETIME_PATTERN, 5)
     canonical = F.concat(
         date,
         F.lit("T"),
         clock,
+        F.lit(":"),
+        F.rpad(second, 2, "0"),
         F.lit("."),
         F.rpad(F.substring(fraction, 1, 6), 6, "0"),
         F.when(zone == "", F.lit("Z")).otherwise(zone),

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.payload import encode_json_object, encode_key, parse_json_fields
+from orderlake.functions.payload import encode_json_object, encode_key, with_json_fields
 from orderlake.functions.timeparse import format_iso_utc
-from orderlake.schemas import BRONZE_COLUMNS, ORDER_EVENT_FIELDS, PAYLOAD_COLUMNS
+from orderlake.schemas import BRONZE_COLUMNS, PAYLOAD_COLUMNS
 
 
 def ingestion_time(at: dt.datetime | None = None) -> Column:
@@ -36,34 +36,16 @@ def decode_envelope(messages: DataFrame, ingested_at: dt.datetime | None = None)
     )
 
 
-def parse_payload(df: DataFrame, text_col: str = "raw_value", keep: list[str] | None = None) -> DataFrame:
-    """The eleven payload fields of ``text_col`` as top-level typed columns."""
-    keep = keep if keep is not None else [c for c in df.columns]
-    return df.select(*keep, *parse_json_fields(F.col(text_col), ORDER_EVENT_FIELDS))
-
-
 def land_messages(messages: DataFrame, ingested_at: dt.datetime | None = None) -> DataFrame:
     """Bronze rows from raw messages: one row per message, none dropped."""
     decoded = decode_envelope(messages, ingested_at)
-    return decoded.select(
-        "kafka_key",
-        *parse_json_fields(F.col("raw_value"), ORDER_EVENT_FIELDS),
-        "raw_value",
-        "topic",
-        "partition",
-        "offset",
-        "kafka_ts",
-        "_ingested_at",
-    ).select(*BRONZE_COLUMNS)
+    return with_json_fields(decoded, F.col("raw_value")).select(*BRONZE_COLUMNS)
 
 
 def flatten_messages(messages: DataFrame) -> DataFrame:
     """Position and the eleven payload fields of each message."""
-    return messages.select(
-        "partition",
-        "offset",
-        *parse_json_fields(F.col("value").cast("string"), ORDER_EVENT_FIELDS),
-    )
+    parsed = with_json_fields(messages.select("partition", "offset", "value"), F.col("value").cast("string"))
+    return parsed.select("partition", "offset", *PAYLOAD_COLUMNS)
 
 
 def encode_messages(events: DataFrame, key_col: str = "restaurant_id") -> DataFrame:

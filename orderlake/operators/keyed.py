@@ -76,9 +76,10 @@ def incremental_merge(
 def merge_keep_latest(
     target: DataFrame, source: DataFrame, keys: list[str], order_cols: list[str]
 ) -> DataFrame:
-    """Upsert where a key keeps whichever row is greater by ``order_cols``.
+    """Upsert where a key keeps whichever row is greater by ``order_cols``, at a tie the source's.
 
     Used by loads that re-read a lookback period: a re-read older row never
-    replaces a newer one already in the target.
+    replaces a newer one already in the target, but a revised row does.
     """
-    return latest_per_key(target.unionByName(source.select(*target.columns)), keys, order_cols)
+    both = target.withColumn("_loaded", F.lit(0)).unionByName(source.select(*target.columns).withColumn("_loaded", F.lit(1)))
+    return latest_per_key(both, keys, [*order_cols, "_loaded"]).drop("_loaded")

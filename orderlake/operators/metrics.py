@@ -15,8 +15,8 @@ from orderlake.schemas import DAILY_COLUMNS, METRICS_COLUMNS
 
 
 def decimal_round(x: Column, places: int) -> Column:
-    """Round half away from zero on the decimal value, returned as double."""
-    return F.round(x.cast("decimal(38,12)"), places).cast("double")
+    """Round half away from zero on the value's first 12 decimals; any double passes, NaN too."""
+    return F.round(F.round(x, 12), places)
 
 
 def tumbling_window_metrics(
@@ -145,18 +145,24 @@ def approx_message_profile(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_per_window(
-    df: DataFrame, key: str, ts: str, item: str, size: str = "1 hour", rsd: float = 0.01
+    df: DataFrame, key: str, ts: str, item: str, size: str = "1 hour", log_buckets: int = 14
 ) -> DataFrame:
-    """Rows and estimated distinct ``item`` values per key and window."""
+    """Rows and estimated distinct ``item`` values per key and window.
+
+    The sketches hold few items as they are and grow to ``2 ** log_buckets``
+    buckets (a standard error of 0.8%) only where a window has many.
+    """
+    # Sketches skip empty strings, which are values like others here.
+    hashed = F.when(F.col(item).isNotNull(), F.xxhash64(item))
     out = df.groupBy(key, F.window(ts, size).alias("_w")).agg(
         F.count(F.lit(1)).alias("event_rows"),
-        F.approx_count_distinct(item, rsd).alias("_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(log_buckets))).alias("_approx"),
     )
     return out.select(
         key,
         F.col("_w.start").alias("window_start"),
         "event_rows",
-        F.least(F.col("_approx"), F.col("event_rows")).cast("double").alias("approx_orders"),
+        F.least(F.coalesce("_approx", F.lit(0)), F.col("event_rows")).cast("double").alias("approx_orders"),
     )
 
 

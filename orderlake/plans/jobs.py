@@ -14,11 +14,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlake.functions.lifecycle import DRIVER_ACTIVE
 from orderlake.functions.payload import json_string_field
-from orderlake.functions.timeparse import day_start
+from orderlake.functions.timeparse import day_start, hour_start
 from orderlake.operators import contracts, features, ingest, keyed, metrics, quality
 from orderlake.operators.joins import interval_join as join_intervals
 from orderlake.operators.joins import lookup
@@ -35,11 +34,11 @@ from orderlake.schemas import (
 from orderlake.session import ensure_utc, work_dir
 from orderlake.sources.lake import (
     append_batch,
+    append_rows,
     publish_table,
     read_batch_log,
     read_table,
     replace_table,
-    write_snapshot,
 )
 from orderlake.streaming.refine import LANDING_ORDER, SILVER_KEYS, refine
 
@@ -62,6 +61,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet")
 
 
+def _own_mart(root: str) -> str:
+    """A feature mart of one run's own, named after its work folder."""
+    return f"{refresh.FEATURE_MART_TABLE}_{root.rpartition('-')[2]}"
+
+
 def _before(col: str, at: dt.datetime):
     return F.col(col) < F.lit(at).cast("timestamp")
 
@@ -169,14 +173,9 @@ def schema_append_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append refined Bronze carrying ``promo_code`` to Silver, evolving its schema."""
     root = work_dir(spark, "schema_append_columns")
     silver = table(spark, data_dir, SILVER)
-    first = write_snapshot(silver, f"{root}/silver")
-    source = refined_bronze(spark, data_dir).withColumn(
-        "promo_code", json_string_field(F.col("raw_value"), "promo_code")
-    )
-    second = write_snapshot(source, f"{root}/silver")
-    # Both snapshots form one table; merging their schemas adds the column.
-    merged = spark.read.option("mergeSchema", "true").parquet(first, second)
-    return merged.select(*SILVER_COLUMNS, "promo_code")
+    replace_table(spark, "silver_orders", silver, f"{root}/silver")
+    source = json_string_field(refined_bronze(spark, data_dir), F.col("raw_value"), "promo_code")
+    return append_rows(spark, "silver_orders", source, f"{root}/silver").select(*SILVER_COLUMNS, "promo_code")
 
 
 def quarantine_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,14 +228,16 @@ def staging_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.staging_features(features.eta_model_features(table(spark, data_dir, SILVER)))
 
 
-def eta_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First load of the feature mart into an empty mart, then its column tests (logged)."""
+def eta_feature_mart(spark: SparkSession, data_dir: str, mart_name: str | None = None) -> DataFrame:
+    """Load the feature mart ``mart_name``, then run its column tests (logged).
+
+    An existing mart takes only rows later than its latest.  Without a name the
+    run fills a new mart of its own.
+    """
     root = work_dir(spark, "eta_feature_mart")
     silver = table(spark, data_dir, SILVER)
     hourly = metrics.restaurant_ops_metrics(silver)
-    if spark.catalog.tableExists(refresh.FEATURE_MART_TABLE):
-        spark.sql(f"DROP TABLE {refresh.FEATURE_MART_TABLE}")
-    mart = refresh.load_feature_mart(spark, silver, hourly, root)
+    mart = refresh.load_feature_mart(spark, silver, hourly, root, name=mart_name or _own_mart(root))
     quality.log_results(quality.feature_mart_tests(mart), LOG)
     return mart
 
@@ -351,7 +352,10 @@ def message_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = table(spark, data_dir, MESSAGES).filter(
         F.col("value").isNotNull() & (F.length("value") > 0)
     )
-    grouped = messages.groupBy("value").agg(
+    # Few payloads repeat: their hashes are found first, so that only their texts are shuffled.
+    repeated = messages.groupBy(F.xxhash64("value").alias("value_hash")).count().filter("count > 1")
+    candidates = messages.join(repeated, F.xxhash64(messages["value"]) == repeated["value_hash"], "left_semi")
+    grouped = candidates.groupBy("value").agg(
         F.count_distinct(F.struct("topic", "partition", "offset")).alias("positions"),
         F.count(F.lit(1)).alias("rows"),
         F.min("timestamp").alias("first_ts"),
@@ -397,22 +401,29 @@ def lifecycle_check_suite(spark: SparkSession, data_dir: str, now: dt.datetime =
     return quality.run_checks(table(spark, data_dir, SILVER), quality.order_suite(now, ["order_id", "status"]))
 
 
-def quality_gate(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Names of the failed Silver checks, in suite order.
+def quality_gate(
+    spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW, raise_on_failure: bool = False
+) -> DataFrame:
+    """Names of the failed Silver checks, in suite order; the full report is logged.
 
-    Publication code calls :func:`orderlake.operators.quality.assert_passes`
-    on the report, which emits every result and raises naming these checks.
+    With ``raise_on_failure`` failed checks end the job in an error naming them.
     """
     report = quality.run_checks(table(spark, data_dir, SILVER), quality.order_suite(now))
-    return quality.failed_checks(report)
+    try:
+        rows = quality.assert_passes(report)
+    except quality.QualityGateError as failure:
+        if raise_on_failure:
+            raise
+        rows = failure.report
+    return quality.failed_checks(spark.createDataFrame(rows, report.schema))
 
 
 def source_freshness(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Pass, warn or error for the two Gold tables built from Silver."""
-    silver = table(spark, data_dir, SILVER)
-    return refresh.gold_freshness(
-        features.eta_model_features(silver), metrics.restaurant_ops_metrics(silver), now
-    )
+    # Features keep every event time and every event has its hour of metrics: Silver's times tell both.
+    times = table(spark, data_dir, SILVER).select("event_ts")
+    hours = times.select((hour_start(F.col("event_ts")) + F.expr("INTERVAL 1 HOUR")).alias("window_end"))
+    return refresh.gold_freshness(times, hours, now)
 
 
 def mart_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,27 +431,40 @@ def mart_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "mart_column_tests")
     silver = table(spark, data_dir, SILVER)
     hourly = metrics.restaurant_ops_metrics(silver)
-    if spark.catalog.tableExists(refresh.FEATURE_MART_TABLE):
-        spark.sql(f"DROP TABLE {refresh.FEATURE_MART_TABLE}")
-    mart = refresh.load_feature_mart(spark, silver, hourly, root)
+    mart = refresh.load_feature_mart(spark, silver, hourly, root, name=_own_mart(root))
     daily = refresh.publish_daily_mart(spark, hourly, root)
     return quality.column_tests(mart, daily)
 
 
-def gated_refresh(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Gate Silver, then build and publish Gold and the marts; return the gate report.
+def gated_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    now: dt.datetime = DEFAULT_NOW,
+    unique_on: list[str] | None = None,
+    raise_on_failure: bool = False,
+) -> DataFrame:
+    """Gate Silver, then build and publish Gold and the marts, and test these; return all results.
 
-    When the gate fails nothing is written and the report shows why.
+    When the gate fails nothing is written and its report shows why.
+    ``unique_on`` (order_id, status) lets orders with several events pass.  With
+    ``raise_on_failure`` any failed row ends the job in an error naming all.
     """
     root = work_dir(spark, "gated_refresh")
     silver = table(spark, data_dir, SILVER)
     try:
-        result = refresh.run_refresh(spark, silver, root, now)
+        result = refresh.run_refresh(spark, silver, root, now, unique_on)
     except quality.QualityGateError as failure:
+        if raise_on_failure:
+            raise
         return spark.createDataFrame(failure.report, refresh.EMPTY_REPORT_SCHEMA).select(
             "check_name", "passed", "detail"
         )
-    return result.report.select("check_name", "passed", "detail")
+    tests = result.tests.select(
+        F.col("test_name").alias("check_name"), "passed", F.concat("failures", F.lit(" failures")).alias("detail")
+    )
+    if raise_on_failure:
+        quality.assert_passes(tests)
+    return result.report.select("check_name", "passed", "detail").unionByName(tests)
 
 
 # --- table writes --------------------------------------------------------------------
@@ -473,16 +497,13 @@ def external_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "external_table_refresh")
     hourly = metrics.restaurant_ops_metrics(table(spark, data_dir, SILVER))
     location = f"{root}/gold/metrics"
-    schema_fields = [f for f in METRICS_SCHEMA.fields if f.name != "window_start"] + [METRICS_SCHEMA["window_start"]]
-    schema = T.StructType(schema_fields)
     early = hourly.filter(_before("window_start", SPLIT_AT))
     late = hourly.filter(~_before("window_start", SPLIT_AT))
     writers = spark.sparkContext.defaultParallelism
     early.repartition(writers, "window_start").write.partitionBy("window_start").mode("append").parquet(location)
     name = "restaurant_ops_metrics_external"
-    publish_table(spark, name, location, schema, partition_by=["window_start"])
+    publish_table(spark, name, location, METRICS_SCHEMA)
     late.repartition(writers, "window_start").write.partitionBy("window_start").mode("append").parquet(location)
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     return spark.table(name).select(*METRICS_COLUMNS)
 
@@ -493,8 +514,8 @@ def materialize_model(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = table(spark, data_dir, SILVER)
     for _ in range(2):
         hourly = metrics.restaurant_ops_metrics(silver)
-        feats = features.eta_model_features(silver)
-        refresh.publish_staging(spark, hourly, feats)
+        refresh.publish_gold(spark, silver, root)
+        refresh.publish_staging(spark)
         refresh.publish_daily_mart(spark, hourly, root)
     return spark.table(refresh.STAGED_METRICS_VIEW)
 
@@ -604,14 +625,12 @@ def incremental_mart_lookback(
     """
     root = work_dir(spark, "incremental_mart_lookback")
     silver = table(spark, data_dir, SILVER)
-    if spark.catalog.tableExists(refresh.FEATURE_MART_TABLE):
-        spark.sql(f"DROP TABLE {refresh.FEATURE_MART_TABLE}")
-    refresh.load_feature_mart(spark, silver, metrics.restaurant_ops_metrics(silver), root)
+    refresh.load_feature_mart(spark, silver, metrics.restaurant_ops_metrics(silver), root, name=_own_mart(root))
     merged = replace_table(
         spark, "silver_orders", keyed.upsert(silver, refined_bronze(spark, data_dir), SILVER_KEYS), f"{root}/silver"
     )
     return refresh.load_feature_mart(
-        spark, merged, metrics.restaurant_ops_metrics(merged), root, lookback=lookback
+        spark, merged, metrics.restaurant_ops_metrics(merged), root, lookback, _own_mart(root)
     ).select(*FEATURE_MART_COLUMNS)
 
 
@@ -628,12 +647,10 @@ def daily_incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         r.day for r in silver.select(day_start(F.col("event_ts")).alias("day")).distinct().orderBy("day").collect()
         if r.day is not None
     ]
-    if spark.catalog.tableExists(refresh.FEATURE_MART_TABLE):
-        spark.sql(f"DROP TABLE {refresh.FEATURE_MART_TABLE}")
     mart = None
     for day in days:
         upto = silver.filter(F.col("event_ts") < F.lit(day + dt.timedelta(days=1)).cast("timestamp"))
-        mart = refresh.load_feature_mart(spark, upto, metrics.restaurant_ops_metrics(upto), root)
+        mart = refresh.load_feature_mart(spark, upto, metrics.restaurant_ops_metrics(upto), root, name=_own_mart(root))
     if mart is None:
         return spark.createDataFrame([], features.feature_mart(silver, metrics.restaurant_ops_metrics(silver)).schema)
     return mart.select(*FEATURE_MART_COLUMNS)

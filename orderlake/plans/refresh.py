@@ -10,6 +10,7 @@ repointing its name, so a failure part-way leaves earlier versions readable.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from orderlake.operators.quality import (
     FreshnessSource,
     assert_passes,
     column_tests,
+    log_results,
     order_suite,
     run_checks,
     source_freshness,
@@ -30,6 +32,8 @@ from orderlake.operators.quality import (
 from orderlake.schemas import FEATURE_MART_COLUMNS, METRICS_COLUMNS
 from orderlake.sources.lake import replace_table
 
+LOG = logging.getLogger("orderlake.refresh")
+
 # Freshness thresholds of the Gold tables, in minutes (warn, error).
 FEATURE_FRESHNESS = (30, 120)
 METRICS_FRESHNESS = (90, 240)
@@ -65,10 +69,17 @@ def publish_gold(spark: SparkSession, silver: DataFrame, lake_root: str) -> tupl
     return metrics, features
 
 
-def publish_staging(spark: SparkSession, metrics: DataFrame, features: DataFrame) -> None:
-    """Staging models are views over the published Gold tables."""
-    staging_metrics(metrics).createOrReplaceTempView(STAGED_METRICS_VIEW)
-    staging_features(features).createOrReplaceTempView(STAGED_FEATURES_VIEW)
+def publish_staging(spark: SparkSession) -> None:
+    """Staging models as persistent views over the published Gold tables, for all sessions."""
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {STAGED_METRICS_VIEW} AS "
+        f"SELECT {', '.join(METRICS_COLUMNS)} FROM {METRICS_TABLE} WHERE order_count > 0"
+    )
+    staged = staging_features(spark.table(FEATURES_TABLE)).columns
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {STAGED_FEATURES_VIEW} AS "
+        f"SELECT {', '.join(staged)} FROM {FEATURES_TABLE} WHERE order_id IS NOT NULL"
+    )
 
 
 def load_feature_mart(
@@ -77,19 +88,21 @@ def load_feature_mart(
     metrics: DataFrame,
     lake_root: str,
     lookback: dt.timedelta | None = None,
+    name: str = FEATURE_MART_TABLE,
 ) -> DataFrame:
-    """Load the feature mart incrementally by event time.
+    """Load the feature mart ``name`` incrementally by event time.
 
     The first run loads everything.  Later runs load only mart rows later
     than the mart's greatest event time (less ``lookback`` when given) and
-    upsert them by order id, an order keeping its latest row.  New source
+    upsert them by order id, an order keeping its latest row and at equal
+    times the newly loaded one.  New source
     columns are added to the mart with NULL on older rows.
     """
     fresh = feature_mart(silver, metrics)
-    base = f"{lake_root}/marts/{FEATURE_MART_TABLE}"
-    if not spark.catalog.tableExists(FEATURE_MART_TABLE):
-        return replace_table(spark, FEATURE_MART_TABLE, fresh, base)
-    current = spark.table(FEATURE_MART_TABLE)
+    base = f"{lake_root}/marts/{name}"
+    if not spark.catalog.tableExists(name):
+        return replace_table(spark, name, fresh, base)
+    current = spark.table(name)
     if lookback is None:
         loaded = rows_after_mark(fresh, current, "event_ts", EPOCH_1900)
     else:
@@ -103,7 +116,7 @@ def load_feature_mart(
             current = current.withColumn(field.name, F.lit(None).cast(field.dataType))
     ordered = current.columns
     merged = merge_keep_latest(current.select(*ordered), loaded.select(*[c for c in ordered if c in loaded.columns]), ["order_id"], ["event_ts"])
-    return replace_table(spark, FEATURE_MART_TABLE, merged, base)
+    return replace_table(spark, name, merged, base)
 
 
 def publish_daily_mart(spark: SparkSession, metrics: DataFrame, lake_root: str) -> DataFrame:
@@ -120,7 +133,7 @@ def run_refresh(
     now: dt.datetime,
     unique_on: list[str] | None = None,
 ) -> RefreshResult:
-    """Gate, then publish Gold, staging views and marts, then test the marts.
+    """Gate, then publish Gold, staging views and marts, then test the marts and log the results.
 
     Raises :class:`~orderlake.operators.quality.QualityGateError` naming the
     failed checks, before anything is written, when the gate fails.
@@ -129,11 +142,12 @@ def run_refresh(
     rows = assert_passes(report)
     pinned_report = spark.createDataFrame(rows, report.schema)
     metrics, features = publish_gold(spark, silver, lake_root)
-    publish_staging(spark, metrics, features)
+    publish_staging(spark)
     mart = load_feature_mart(spark, silver, metrics, lake_root).select(*FEATURE_MART_COLUMNS)
     daily = publish_daily_mart(spark, metrics, lake_root)
     tests = column_tests(mart, daily)
-    return RefreshResult(pinned_report, metrics, features, mart, daily, tests)
+    pinned_tests = spark.createDataFrame(log_results(tests, LOG), tests.schema)
+    return RefreshResult(pinned_report, metrics, features, mart, daily, pinned_tests)
 
 
 def gold_freshness(features: DataFrame, metrics: DataFrame, now: dt.datetime) -> DataFrame:

@@ -1,8 +1,7 @@
 """Runnable streaming jobs: each runs its stream to completion and reads the result.
 
-The input tables are message or table files in ``data_dir``; each job picks
-its file by name, streams it with its own checkpoint below a fresh work
-folder, and returns the output table read back.  The streams run as finite
+Each job streams an input table of ``data_dir``, stored as a folder or as one
+file, with its own checkpoint below a fresh work folder, and returns the output table read back.  The streams run as finite
 catch-up runs here; in production the same functions run on their
 processing-time triggers (10 s landing, 30 s refining).
 """
@@ -19,16 +18,11 @@ from orderlake.sources.lake import read_table
 from orderlake.sources.streams import message_stream, table_stream
 from orderlake.streaming.landing import LANDING_TRIGGER, land_available, start_landing, start_stream
 from orderlake.streaming.metrics import read_hourly_metrics, start_hourly_metrics
-from orderlake.streaming.refine import read_quarantine, read_silver, start_refine
+from orderlake.streaming.refine import compact_silver, read_quarantine, read_silver, start_refine
 
-MESSAGES_FILE = "order_messages.parquet"
-BRONZE_FILE = "bronze_orders.parquet"
-SILVER_FILE = "silver_orders.parquet"
-
-
-def _parallelism(spark: SparkSession) -> int:
-    """Tasks to spread a landing micro-batch over: the session's default parallelism."""
-    return spark.sparkContext.defaultParallelism
+MESSAGES = "order_messages.parquet"
+BRONZE = "bronze_orders.parquet"
+SILVER = "silver_orders.parquet"
 
 
 def _wait_for_batch(query, timeout_s: float = 600.0) -> None:
@@ -48,7 +42,7 @@ def message_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the message log as a stream into a table; return every row read."""
     ensure_utc(spark)
     root = work_dir(spark, "message_stream_source")
-    stream = message_stream(spark, data_dir, file_pattern=MESSAGES_FILE)
+    stream = message_stream(spark, f"{data_dir}/{MESSAGES}")
     start_stream(stream, f"{root}/messages", f"{root}/_checkpoints/messages", None).awaitTermination()
     return read_table(spark, f"{root}/messages", schema=MESSAGE_SCHEMA)
 
@@ -62,7 +56,7 @@ def stream_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     root = work_dir(spark, "stream_append_sink")
     for _ in range(2):
-        stream = message_stream(spark, data_dir, file_pattern=MESSAGES_FILE)
+        stream = message_stream(spark, f"{data_dir}/{MESSAGES}")
         start_stream(stream, f"{root}/messages", f"{root}/_checkpoints/messages", None).awaitTermination()
     return read_table(spark, f"{root}/messages", schema=MESSAGE_SCHEMA)
 
@@ -71,7 +65,7 @@ def table_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the Bronze table as a stream with its declared schema; return all rows."""
     ensure_utc(spark)
     root = work_dir(spark, "table_stream_source")
-    stream = table_stream(spark, data_dir, BRONZE_SCHEMA, file_pattern=BRONZE_FILE)
+    stream = table_stream(spark, f"{data_dir}/{BRONZE}", BRONZE_SCHEMA)
     start_stream(stream, f"{root}/bronze", f"{root}/_checkpoints/bronze", None).awaitTermination()
     return read_table(spark, f"{root}/bronze", schema=BRONZE_SCHEMA)
 
@@ -80,9 +74,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every message as a Bronze row; return the Bronze table."""
     ensure_utc(spark)
     root = work_dir(spark, "bronze_ingest")
-    land_available(
-        spark, data_dir, f"{root}/bronze", f"{root}/_checkpoints/bronze", MESSAGES_FILE, _parallelism(spark)
-    )
+    land_available(spark, f"{data_dir}/{MESSAGES}", f"{root}/bronze", f"{root}/_checkpoints/bronze")
     return read_table(spark, f"{root}/bronze", schema=BRONZE_SCHEMA)
 
 
@@ -93,11 +85,11 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, checkpoint = f"{root}/bronze", f"{root}/_checkpoints/bronze"
     for _ in range(2):
         query = start_landing(
-            spark, data_dir, bronze, checkpoint, LANDING_TRIGGER, MESSAGES_FILE, 1, _parallelism(spark)
+            spark, f"{data_dir}/{MESSAGES}", bronze, checkpoint, LANDING_TRIGGER, max_files_per_trigger=1
         )
         _wait_for_batch(query)
         query.stop()
-    land_available(spark, data_dir, bronze, checkpoint, MESSAGES_FILE, _parallelism(spark))
+    land_available(spark, f"{data_dir}/{MESSAGES}", bronze, checkpoint)
     return read_table(spark, bronze, schema=BRONZE_SCHEMA)
 
 
@@ -105,16 +97,19 @@ def _refine_stream(spark: SparkSession, data_dir: str, job: str) -> str:
     ensure_utc(spark)
     root = work_dir(spark, job)
     start_refine(
-        spark, data_dir, f"{root}/silver", f"{root}/quarantine", f"{root}/_checkpoints/refine",
-        None, BRONZE_FILE,
+        spark, f"{data_dir}/{BRONZE}", f"{root}/silver", f"{root}/quarantine", f"{root}/_checkpoints/refine", None
     ).awaitTermination()
     return root
 
 
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refine the Bronze stream into Silver and Quarantine; return final Silver."""
+    """Refine the Bronze stream into Silver and Quarantine; return final Silver.
+
+    The run ends by folding its batch log into a snapshot, published as the
+    table ``silver_orders`` for readers that know nothing of the log.
+    """
     root = _refine_stream(spark, data_dir, "silver_refine")
-    return read_silver(spark, f"{root}/silver")
+    return compact_silver(spark, f"{root}/silver", f"{root}/snapshots")[0]
 
 
 def stream_upsert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +132,7 @@ def messages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ensure_utc(spark)
     root = work_dir(spark, "messages_to_silver")
-    land_available(
-        spark, data_dir, f"{root}/bronze", f"{root}/_checkpoints/bronze", MESSAGES_FILE, _parallelism(spark)
-    )
+    land_available(spark, f"{data_dir}/{MESSAGES}", f"{root}/bronze", f"{root}/_checkpoints/bronze")
     start_refine(
         spark, f"{root}/bronze", f"{root}/silver", f"{root}/quarantine", f"{root}/_checkpoints/refine", None
     ).awaitTermination()
@@ -149,7 +142,7 @@ def messages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_into(spark: SparkSession, data_dir: str, bronze_path: str, checkpoint: str) -> None:
     """Land the message log of ``data_dir`` into a Bronze table at ``bronze_path``."""
     ensure_utc(spark)
-    land_available(spark, data_dir, bronze_path, checkpoint, MESSAGES_FILE, _parallelism(spark))
+    land_available(spark, f"{data_dir}/{MESSAGES}", bronze_path, checkpoint)
 
 
 def refine_into(spark: SparkSession, bronze_path: str, root: str) -> tuple[DataFrame, DataFrame]:
@@ -165,6 +158,6 @@ def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     root = work_dir(spark, "stream_hourly_metrics")
     start_hourly_metrics(
-        spark, data_dir, f"{root}/metrics", f"{root}/_checkpoints/metrics", None, SILVER_FILE
+        spark, f"{data_dir}/{SILVER}", f"{root}/metrics", f"{root}/_checkpoints/metrics", None
     ).awaitTermination()
     return read_hourly_metrics(spark, f"{root}/metrics")

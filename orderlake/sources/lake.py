@@ -1,7 +1,7 @@
 """Lake tables on plain files: reading, snapshot writes, publishing, batch logs.
 
 Writes never replace files in place.  A new table version is written to a
-fresh snapshot folder and the table name is then pointed at it, so a failed
+fresh snapshot folder and the table's name then stands for it, so a failed
 write leaves the previous version readable and a plan may overwrite a table
 it reads from.  Appends that must be safe to retry carry the batch id and an
 attempt stamp; readers keep only the latest attempt of each batch.
@@ -70,40 +70,18 @@ def write_snapshot(
     return path
 
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
 def publish_table(
-    spark: SparkSession,
-    name: str,
-    path: str,
-    schema: T.StructType,
-    fmt: str = "parquet",
-    partition_by: list[str] | None = None,
+    spark: SparkSession, name: str, path: str, schema: T.StructType, fmt: str = "parquet"
 ) -> DataFrame:
-    """Register ``path`` under ``name``, or repoint ``name`` at it.
+    """Let ``name`` stand for the snapshot at ``path``; return that snapshot.
 
-    Repointing is a catalog update, so readers switch from the old snapshot
-    to the new one at once.  Partitioned tables recover their partitions.
+    The name is a persistent view, replaced in one step: readers see the old
+    snapshot or the new one, with its columns, and never none.  What is
+    returned reads the snapshot itself, so publishing again doesn't change it.
     """
-    exists = spark.catalog.tableExists(name)
-    if exists and not partition_by:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    else:
-        # A partitioned table keeps its registered partitions across a new
-        # location, so it is registered afresh; the table is external and
-        # dropping the name leaves every file in place.
-        if exists:
-            spark.sql(f"DROP TABLE {name}")
-        partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(
-            f"CREATE TABLE {name} ({_ddl(schema)}) USING {fmt}{partitioned} LOCATION '{path}'"
-        )
-    if partition_by:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {fmt}.`{path}`")
+    return read_table(spark, path, fmt, schema).select(*schema.fieldNames())
 
 
 def replace_table(
@@ -114,14 +92,14 @@ def replace_table(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Replace table ``name`` by ``df``: write a snapshot, then repoint."""
+    """Replace table ``name`` by ``df``: write a snapshot, then publish it."""
     path = write_snapshot(df, base, fmt=fmt, partition_by=partition_by)
-    schema = df.schema
-    if partition_by:
-        ordered = [f for f in schema.fields if f.name not in partition_by]
-        ordered += [schema[c] for c in partition_by]
-        schema = T.StructType(ordered)
-    return publish_table(spark, name, path, schema, fmt=fmt, partition_by=partition_by)
+    return publish_table(spark, name, path, df.schema, fmt=fmt)
+
+
+def append_rows(spark: SparkSession, name: str, df: DataFrame, base: str) -> DataFrame:
+    """Append ``df`` to table ``name``; columns that it lacks are added, NULL on its older rows."""
+    return replace_table(spark, name, spark.table(name).unionByName(df, allowMissingColumns=True), base)
 
 
 def append_batch(

@@ -1,7 +1,7 @@
 """Streaming sources: the order message log and append-only lake tables.
 
-The message log is read from a folder of message files (one row per
-message, the envelope schema).  Deployments on a broker use
+Tables are stored as a folder of files or as a single file; both stream the
+same rows.  Deployments whose messages come from a broker use
 :func:`broker_message_stream` instead; it yields the same envelope columns.
 """
 
@@ -9,22 +9,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from orderlake.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 
+def _load(reader: DataStreamReader, spark: SparkSession, path: str) -> DataFrame:
+    """Stream the table at ``path``: all files of a folder, or a single file.
+
+    A file stream watches folders only, so a single file is picked by its name
+    from the folder around it.  A missing table is an error, not an empty stream.
+    """
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        raise FileNotFoundError(f"no table to stream at {path}")
+    if files.getFileStatus(location).isDirectory():
+        return reader.load(path)
+    return reader.option("pathGlobFilter", location.getName()).load(location.getParent().toString())
+
+
 def message_stream(
     spark: SparkSession,
     path: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> DataFrame:
-    """The message log as an unbounded stream, from its earliest file.
+    """The message log at ``path`` as an unbounded stream, from its earliest file.
 
-    ``path`` is the folder messages are archived to; ``file_pattern`` picks
-    the message files in it by name.  Files that disappear before they are
-    read are skipped, as a broker source skips offsets no longer retained.
+    Files that disappear before they are read are skipped, as a broker source
+    skips offsets no longer retained.
     """
     reader = (
         spark.readStream.format(fmt)
@@ -32,11 +46,9 @@ def message_stream(
         .option("ignoreMissingFiles", "true")
         .option("latestFirst", "false")
     )
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path).select(*MESSAGE_COLUMNS)
+    return _load(reader, spark, path).select(*MESSAGE_COLUMNS)
 
 
 def broker_message_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -62,7 +74,6 @@ def table_stream(
     schema: T.StructType,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> DataFrame:
     """An append-only table read incrementally: existing files first.
 
@@ -70,8 +81,6 @@ def table_stream(
     query records which files were read.
     """
     reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return _load(reader, spark, path)

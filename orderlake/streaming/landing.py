@@ -39,22 +39,21 @@ def start_stream(
 
 def start_landing(
     spark: SparkSession,
-    messages_dir: str,
+    messages_path: str,
     bronze_path: str,
     checkpoint: str,
     trigger: str | None = LANDING_TRIGGER,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     min_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start landing the message files of ``messages_dir`` into Bronze.
+    """Start landing the message log at ``messages_path`` into Bronze.
 
-    Parsing payloads is the costly step.  ``min_partitions`` spreads each
-    micro-batch over that many tasks before parsing (as a broker source's
-    ``minPartitions`` does) when few large files arrive per trigger.
+    Messages are parsed where they are read.  Where few large files arrive
+    per trigger, ``min_partitions`` first shuffles each micro-batch to that
+    many tasks (as a broker source's ``minPartitions`` does).
     """
     messages = message_stream(
-        spark, messages_dir, file_pattern=file_pattern, max_files_per_trigger=max_files_per_trigger
+        spark, messages_path, max_files_per_trigger=max_files_per_trigger
     )
     if min_partitions:
         messages = messages.repartition(min_partitions)
@@ -63,13 +62,12 @@ def start_landing(
 
 def land_available(
     spark: SparkSession,
-    messages_dir: str,
+    messages_path: str,
     bronze_path: str,
     checkpoint: str,
-    file_pattern: str | None = None,
     min_partitions: int | None = None,
 ) -> None:
     """Land everything available now, then stop (backfills, scheduled runs)."""
     start_landing(
-        spark, messages_dir, bronze_path, checkpoint, None, file_pattern, min_partitions=min_partitions
+        spark, messages_path, bronze_path, checkpoint, None, min_partitions=min_partitions
     ).awaitTermination()

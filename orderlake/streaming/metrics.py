@@ -27,13 +27,11 @@ def start_hourly_metrics(
     metrics_log: str,
     checkpoint: str,
     trigger: str | None = None,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start updating the hourly metrics log from Silver files as they arrive."""
     silver = table_stream(
-        spark, silver_path, SILVER_SCHEMA, file_pattern=file_pattern,
-        max_files_per_trigger=max_files_per_trigger,
+        spark, silver_path, SILVER_SCHEMA, max_files_per_trigger=max_files_per_trigger,
     )
     hourly = restaurant_ops_metrics(silver)
 

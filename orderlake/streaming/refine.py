@@ -72,7 +72,6 @@ def start_refine(
     quarantine_log: str,
     checkpoint: str,
     trigger: str | None = REFINE_TRIGGER,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     rules: list[Rule] | None = None,
 ) -> StreamingQuery:
@@ -81,8 +80,7 @@ def start_refine(
     ``trigger`` None runs a finite catch-up and stops.
     """
     bronze = table_stream(
-        spark, bronze_path, BRONZE_SCHEMA, file_pattern=file_pattern,
-        max_files_per_trigger=max_files_per_trigger,
+        spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger=max_files_per_trigger,
     )
     writer = (
         bronze.writeStream.foreachBatch(RefineBatchWriter(silver_log, quarantine_log, rules))

@@ -176,7 +176,7 @@ def test_refresh_publishes_everything_when_the_gate_passes(spark, scratch):
         ],
     )
     now = dt.datetime(2024, 1, 1, 11, 0, tzinfo=UTC)
-    spark.sql(f"DROP TABLE IF EXISTS {refresh.FEATURE_MART_TABLE}")
+    spark.sql(f"DROP VIEW IF EXISTS {refresh.FEATURE_MART_TABLE}")
     result = refresh.run_refresh(spark, events, scratch, now)
     assert all(r.passed for r in result.report.collect())
     assert result.metrics.count() == 1 and result.features.count() == 6
