@@ -12,8 +12,9 @@ is searched in a task of its own, and the partial results (k for each query and
 block) are merged.
 
 A NULL vector, or one of another length than most, has no code: it is neither
-found nor searched for.  A query never finds its own row.  With fewer than k
-other codes all of them are returned; an empty table gives an empty result.
+found nor searched for.  A query never finds its own row.  Rows that repeat an id
+count as one neighbour, at the distance of the nearest.  With fewer than k other
+ids all of them are returned; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ class SegmentIndex:
         return self.rows[segment][np.arange(sizes.sum()) + shift]
 
     def search(self, code: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the k nearest codes, without the row ``own_id``."""
+        """The k nearest ids other than ``own_id``, each once, and their distances."""
         segments = self.codes.shape[1]
         seen = np.zeros(len(self.ids), bool)
         rows, distances = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -76,7 +77,9 @@ class SegmentIndex:
             new = new[self.ids[new] != own_id]
             rows = np.concatenate([rows, new])
             distances = np.concatenate([distances, np.bitwise_count(self.codes[new] ^ code).sum(axis=1, dtype=np.int64)])
-            best = np.lexsort((rows, distances))[:k]
+            best = np.lexsort((rows, distances))
+            nearest_of_id = np.unique(self.ids[rows[best]], return_index=True)[1]
+            best = best[np.sort(nearest_of_id)[:k]]
             rows, distances = rows[best], distances[best]
             if len(best) == k and distances[-1] <= segments * (radius + 1) - 1:
                 break
@@ -110,7 +113,7 @@ def nearest_codes(
     vectors: DataFrame, is_query: Column, k: int = NEIGHBORS, vector_col: str = "embedding", id_col: str = "vec_id",
     block_codes: int = BLOCK_CODES, block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
-    """The ``k`` nearest rows for each row of ``vectors`` where ``is_query`` holds.
+    """The ``k`` nearest ids for each row of ``vectors`` where ``is_query`` holds.
 
     Returns query_id, rank (from 1), neighbor_id and distance (differing signs).
     """
@@ -130,7 +133,8 @@ def nearest_codes(
 
     left = dealt(codes, "code_block", code_blocks, "query_block", query_blocks).groupBy("code_block", "query_block")
     asked = dealt(codes.filter("asks"), "query_block", query_blocks, "code_block", code_blocks).groupBy("code_block", "query_block")
-    found = left.cogroup(asked).applyInPandas(_search_block(k), _FOUND).distinct()
+    found = left.cogroup(asked).applyInPandas(_search_block(k), _FOUND)
+    found = found.groupBy("query_id", "neighbor_id").agg(F.min("distance").alias("distance"))
     nearest = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "neighbor_id", "distance")

@@ -34,6 +34,25 @@ def test_neighbors_equal_those_of_all_codes(spark, dimensions, blocks):
     assert {tuple(r) for r in found.collect()} == brute_force(rows, 7)
 
 
+@pytest.mark.parametrize("blocks", [10_000, 90])
+def test_repeated_ids_count_once(spark, blocks):
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.normal(size=40).tolist()) for i in range(300)]
+    twice = rows + [r for r in rows if r[0] % 3 == 0] * 9  # the same rows again
+    twice += [(i, rng.normal(size=40).tolist()) for i in range(300) if i % 100]  # ids with a second code
+    df = spark.createDataFrame([(*r, "c", 1) for r in twice], SCHEMA)
+    expected = set()
+    for own, vector in rows[::100]:
+        least: dict[int, int] = {}
+        for i, other in twice:
+            if i != own:
+                least[i] = min(least.get(i, 40), int(((np.array(vector) > 0) != (np.array(other) > 0)).sum()))
+        near = sorted((d, i) for i, d in least.items())[:7]
+        expected |= {(own, rank, i, d) for rank, (d, i) in enumerate(near, 1)}
+    found = nearest_codes(df, F.col("vec_id") % 100 == 0, k=7, block_codes=blocks, block_queries=3)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
 def test_few_rows_and_none(spark):
     df = spark.createDataFrame([(0, [1.0, -1.0], "", 0), (1, [1.0, 1.0], "", 0)], SCHEMA)
     assert [tuple(r) for r in nearest_codes(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 1)]
