@@ -23,7 +23,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.session import materialize
@@ -34,7 +34,8 @@ MAX_REPEATS = 3
 BLOCK_ROWS = 4096
 # Documents that each block of several leaves open, so that the last one can make up for any size.
 RESERVE = 64
-MAX_SOURCES = 100_000
+# Up to so many sources are planned on the driver and sent to every executor; more are planned and joined in Spark.
+MAX_BROADCAST_SOURCES = 100_000
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _UNITS = "source string, id long, text_hash long, size long, n long, rate double, share double, open_rows long"
 
@@ -64,6 +65,33 @@ def source_targets(
     return targets
 
 
+def plan_many_sources(totals: DataFrame, weights: tuple[float, ...], max_repeats: float) -> DataFrame:
+    """``totals`` (source, source_size, open_rows) with the ``target`` that :func:`source_targets` gives.
+
+    Sources are ranked within ranges of names, and each round of sharing is one sum over all of them.
+    """
+    by_name = F.col("source").asc_nulls_last()
+    ranges = materialize(totals.repartitionByRange(by_name).withColumn("range", F.spark_partition_id()))
+    counts = sorted(ranges.groupBy("range").count().collect())
+    before = itertools.accumulate((n for _, n in counts), initial=0)
+    starts = totals.sparkSession.createDataFrame([(number, start) for (number, _), start in zip(counts, before)], "start_range int, start long")
+    rank = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(by_name)) - 1
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), (rank % len(weights)).cast("int"))
+    ranked = ranges.join(F.broadcast(starts), F.col("range") == F.col("start_range")).withColumn("weight", weight)
+    ranked = materialize(ranked.select("source", "source_size", "open_rows", "weight"))
+
+    most = (F.col("source_size") * max_repeats).cast("double")
+    words, total = ranked.agg(F.sum("source_size"), F.sum("weight")).first()
+    left, n_full = float(words), 0
+    while True:
+        share = F.lit(left) * F.col("weight") / F.lit(total)
+        full = share > most
+        n, taken, free = ranked.agg(F.count_if(full), F.sum(F.when(full, most)), F.sum(F.when(~full, F.col("weight")))).first()
+        if n <= n_full or not free:
+            return ranked.select("source", "source_size", F.when(full, most).otherwise(share).alias("target"), "open_rows")
+        left, total, n_full = words - taken, free, n
+
+
 def cube_flight(sizes: np.ndarray, shares: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Settle all but two of ``shares`` at 0 or 1, keeping their sum and the sum of shares times sizes."""
     settled = shares.copy()
@@ -147,7 +175,7 @@ def mix_sources(
 ) -> DataFrame:
     """Per row: id, text_hash, source, size, source_size, target and how many ``copies`` the mix takes.
 
-    Totals per source are gathered on the driver: ``MAX_SOURCES`` rows at most.
+    Totals per source are gathered on the driver if there are ``MAX_BROADCAST_SOURCES`` at most.
     """
     spark = docs.sparkSession
     rows = materialize(
@@ -158,18 +186,21 @@ def mix_sources(
             F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
         )
     )
-    totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
-    sources = totals.limit(MAX_SOURCES + 1).collect()
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"a mix takes at most {MAX_SOURCES} sources")
-    targets = source_targets({r["source"]: r["size"] for r in sources}, weights, max_repeats)
-    plan = spark.createDataFrame(
-        [(r["source"], r["size"], targets[r["source"]], r["n"]) for r in sources],
-        "source string, source_size long, target double, open_rows long",
-    )
+    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("open_rows"))
+    sources = totals.limit(MAX_BROADCAST_SOURCES + 1).collect()
+    if len(sources) > MAX_BROADCAST_SOURCES:
+        plan = materialize(plan_many_sources(totals, weights, max_repeats))
+    else:
+        targets = source_targets({r["source"]: r["source_size"] for r in sources}, weights, max_repeats)
+        plan = F.broadcast(
+            spark.createDataFrame(
+                [(r["source"], r["source_size"], targets[r["source"]], r["open_rows"]) for r in sources],
+                "source string, source_size long, target double, open_rows long",
+            )
+        )
 
     def with_plan(df: DataFrame) -> DataFrame:
-        right = F.broadcast(plan.withColumnRenamed("source", "plan_source"))
+        right = plan.withColumnRenamed("source", "plan_source")
         return df.join(right, df["source"].eqNullSafe(F.col("plan_source"))).drop("plan_source")
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from orderlake.llm import source_mixing
 from orderlake.llm.source_mixing import cube_flight, mix_sources, source_targets, take_mix
 
 SCHEMA = "doc_id long, text string, source string, size long, copies string"
@@ -64,6 +65,16 @@ def test_words_taken_come_near_the_targets_and_reruns_agree(spark):
     assert repeated.columns == df.columns and repeated.count() == copies
 
 
+def test_more_sources_than_are_broadcast_give_the_same_mix(spark, monkeypatch):
+    rng = random.Random(3)
+    names = [None, "", "é", "😀", "\uffee", *[f"host{i}" for i in range(60)]]
+    rows = [(i, "w " * rng.choice([0, 1, 9, 400]), rng.choice(names), 0, "c") for i in range(300)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    expected = Counter(map(tuple, mix_sources(df).collect()))
+    monkeypatch.setattr(source_mixing, "MAX_BROADCAST_SOURCES", 20)
+    assert Counter(map(tuple, mix_sources(df).collect())) == expected
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mix_sources(empty).isEmpty() and take_mix(empty).isEmpty()
