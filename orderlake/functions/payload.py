@@ -34,8 +34,9 @@ def _typed(value: Column, data_type: T.DataType) -> Column:
     raise TypeError(f"unsupported payload type {data_type}")
 
 
-def _array_schema(fields: list[tuple[str, T.DataType]]) -> str:
-    return f"array<struct<{', '.join(f'`{name}`: VARIANT' for name, _ in fields)}>>"
+# Plain JSON only: no single quotes, no NaN or Infinity.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARK = "_end"
 
 
 def _object_shaped(text: Column) -> Column:
@@ -44,20 +45,44 @@ def _object_shaped(text: Column) -> Column:
     return bare.startswith("{") & bare.endswith("}")
 
 
+def with_json_object(df: DataFrame, text: Column, kind: str, found: str) -> DataFrame:
+    """``df`` with ``found``: the JSON object in ``text``, parsed as ``kind``; NULL for anything but one complete object.
+
+    ``kind`` is a struct with a string field ``_end``, or a map.  The parser stops
+    after the first complete value, so the text is read as the first of two
+    elements, the second holding a hash of the text.  Only if exactly these two are
+    found was the text one value from its first character to its last: no text
+    can close the list early and still be followed by its own hash.  The parsed
+    list passes through a one-element ``explode``: merged into one projection,
+    every use of a field would parse the text again.
+    """
+    mark = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"'), mark, F.lit('"}]'))
+    parsed = df.select(
+        "*", (_object_shaped(text)).alias("_shaped"), mark.alias("_mark"),
+        F.explode(F.array(F.from_json(listed, f"array<{kind}>", JSON_OPTIONS))).alias("_elements"),
+    )
+    end = F.get("_elements", F.lit(1))[END_MARK].cast("string")
+    whole = F.col("_shaped") & (F.size("_elements") == 2) & (end == F.col("_mark"))
+    return parsed.select(*[F.col(c) for c in df.columns], F.when(whole, F.get("_elements", F.lit(0))).alias(found))
+
+
 def with_json_fields(
     df: DataFrame, text: Column, fields: list[tuple[str, T.DataType]] = ORDER_EVENT_FIELDS
 ) -> DataFrame:
-    """``df`` with one typed column per declared field of the JSON object held in ``text``.
+    """``df`` with one typed column per declared field of the JSON object held in ``text``."""
+    kind = f"struct<{', '.join(f'`{name}`: VARIANT' for name, _ in fields)}, {END_MARK}: STRING>"
+    parsed = with_json_object(df, text, kind, "_object")
+    return parsed.select(*[F.col(c) for c in df.columns], *[_typed(F.col("_object")[name], dtype).alias(name) for name, dtype in fields])
 
-    The parser stops after the first complete value, so the text is read as the
-    only element of an array, which anything after the object breaks.  What it
-    finds passes through a one-element ``explode``: merged into one projection,
-    every use of a field would parse the text again.
-    """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _array_schema(fields))
-    parsed = df.select("*", _object_shaped(text).alias("_shaped"), F.explode(F.array(elements)).alias("_elements"))
-    found = F.when(F.col("_shaped") & (F.size("_elements") == 1), F.get("_elements", F.lit(0)))
-    return parsed.select(*[F.col(c) for c in df.columns], *[_typed(found[name], dtype).alias(name) for name, dtype in fields])
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a VARIANT: string, number, boolean, object, array or null."""
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+        .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+    )
 
 
 def json_string_field(df: DataFrame, text: Column, name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Event-time text to timestamps, and timestamps back to ISO text.
 
-Producers write ISO-8601 date-time text with or without a fraction and
-with ``Z``, a ``+hh:mm`` offset or no offset (meaning UTC).  Anything else,
+Producers write ISO-8601 date-time text: a date, ``T`` or a space, hours and
+minutes, seconds or none, a fraction after ``.`` or ``,`` or none, and ``Z``, an
+offset (``+hh:mm``, ``+hhmm`` or ``+hh``) or neither, meaning UTC.  Anything else,
 including impossible calendar dates, is not an event time and parses to
 NULL; parsing never fails a row.
 """
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# date, hour and minute, optional second with optional fraction (1-9 digits), optional zone (Z or +hh:mm)
-ISO_DATETIME_PATTERN = r"\A(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:\d{2})?\z"
+# date, hour and minute, optional second with optional fraction (1-9 digits), optional zone (Z, +hh:mm, +hhmm or +hh)
+ISO_DATETIME_PATTERN = r"\A(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(?::(\d{2})(?:[.,](\d{1,9}))?)?(Z|[+-]\d{2}(?::?\d{2})?)?\z"
 
 # The canonical form every accepted text is rewritten to before parsing.
 CANONICAL_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -41,7 +42,7 @@ def parse_iso_instant(text: Column) -> Column:
         F.rpad(second, 2, "0"),
         F.lit("."),
         F.rpad(F.substring(fraction, 1, 6), 6, "0"),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+        F.when(zone.isin("", "Z"), F.lit("Z")).otherwise(F.concat(F.substring(zone, 1, 3), F.lit(":"), F.when(F.length(zone) > 3, F.right(zone, F.lit(2))).otherwise("00"))),
     )
     return F.when(
         text.rlike(ISO_DATETIME_PATTERN),

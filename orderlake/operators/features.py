@@ -17,6 +17,8 @@ or driver is spread over many tasks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,20 +136,19 @@ def staging_features(features: DataFrame) -> DataFrame:
     return features.filter(F.col("order_id").isNotNull()).select(*STAGED_FEATURE_COLUMNS)
 
 
-def latest_feature_per_order(features_with_status: DataFrame) -> DataFrame:
-    """Each order's feature row with the greatest event time.
-
-    Ties go to the later lifecycle status (others and NULL lowest), then the
-    greater status text.
-    """
-    ranked = features_with_status.withColumn("_rank", status_rank(F.col("status")))
-    latest = latest_per_key(ranked, ["order_id"], ["event_ts", "_rank", "status"])
-    return latest.drop("_rank")
+# Columns of the hourly metrics that the mart takes, and their names there.
+RECENT_METRICS = {"cancel_rate": "restaurant_recent_cancel_rate", "avg_eta_minutes": "restaurant_recent_avg_eta"}
 
 
-def feature_mart(silver: DataFrame, metrics: DataFrame) -> DataFrame:
+def feature_mart(
+    silver: DataFrame, metrics: DataFrame, after: Column | None = None, more_metrics: dict[str, str] | None = None
+) -> DataFrame:
     """One row per order: its latest features and its hour's restaurant metrics.
 
+    With ``after`` only orders with a later event are built; older events are
+    read for the counts and rates alone.  ``more_metrics`` names further columns
+    of the metrics to take, appended under the names given there.
+
     Each order's latest Silver row is chosen first (event time, then
     lifecycle order, then status text), and features are looked up for those
     rows only, so the lookups handle one row per order rather than one per
@@ -159,6 +160,8 @@ def feature_mart(silver: DataFrame, metrics: DataFrame) -> DataFrame:
         "order_id", "event_ts", status_rank(F.col("status")).alias("_rank"), "status",
         "restaurant_id", "driver_id", "eta_minutes",
     )
+    if after is not None:
+        ranked = ranked.filter(F.col("event_ts") > after)
     latest_rows = latest_per_key(ranked, ["order_id"], ["event_ts", "_rank", "status"])
     with_driver = lookup(latest_rows, driver_load(silver), ["driver_id"], ["driver_active_orders"])
     with_backlog = lookup(with_driver, restaurant_backlog(silver), ["restaurant_id"], ["restaurant_open_orders"])
@@ -174,20 +177,14 @@ def feature_mart(silver: DataFrame, metrics: DataFrame) -> DataFrame:
     hourly = metrics.select(
         "restaurant_id",
         F.col("window_start").alias("_hour"),
-        F.col("cancel_rate").alias("restaurant_recent_cancel_rate"),
-        F.col("avg_eta_minutes").alias("restaurant_recent_avg_eta"),
+        *[F.col(c).alias(name) for c, name in {**RECENT_METRICS, **(more_metrics or {})}.items()],
     )
-    joined = lookup(
-        keyed,
-        hourly,
-        ["restaurant_id", "_hour"],
-        ["restaurant_recent_cancel_rate", "restaurant_recent_avg_eta"],
-    )
-    return joined.select(*FEATURE_MART_COLUMNS)
+    joined = lookup(keyed, hourly, ["restaurant_id", "_hour"], hourly.columns[2:])
+    return joined.select(*FEATURE_MART_COLUMNS, *(more_metrics or {}).values())
 
 
-def order_current_status(silver: DataFrame) -> DataFrame:
-    """Each order's latest event and its number of rows.
+def order_current_status(silver: DataFrame, more: list[Column] | None = None) -> DataFrame:
+    """Each order's latest event and its number of rows, and ``more`` aggregates.
 
     Latest is the greatest event time, then the later lifecycle status,
     then the greater status text, then the later landing and offset.
@@ -201,6 +198,7 @@ def order_current_status(silver: DataFrame) -> DataFrame:
             )
         ).alias("_top"),
         F.count(F.lit(1)).alias("event_count"),
+        *(more or []),
     )
     return top.select(
         "order_id",
@@ -208,7 +206,60 @@ def order_current_status(silver: DataFrame) -> DataFrame:
         F.col("_top.restaurant_id").alias("restaurant_id"),
         F.col("_top.driver_id").alias("driver_id"),
         F.col("_top.event_ts").alias("event_ts"),
-        "event_count",
+        *top.columns[2:],
+    )
+
+
+def order_lifecycle_facts(silver: DataFrame) -> DataFrame:
+    """Per order the first time of each lifecycle status, the minutes between them and its current state."""
+    steps = {"CREATED": "created_at", "ACCEPTED": "accepted_at", "PICKED_UP": "picked_up_at", "DELIVERED": "delivered_at", "CANCELED": "canceled_at"}
+    firsts = [F.min(F.when(F.col("status") == status, F.col("event_ts"))).alias(name) for status, name in steps.items()]
+
+    def minutes(start: str, end: str) -> Column:
+        return (F.unix_micros(end) - F.unix_micros(start)) / 60_000_000.0
+
+    known = F.filter(F.array("created_at", "accepted_at", "picked_up_at", "delivered_at"), lambda t: t.isNotNull())
+    return order_current_status(silver, firsts).select(
+        "order_id", "restaurant_id", "driver_id", F.col("status").alias("current_status"), *steps.values(),
+        minutes("created_at", "accepted_at").alias("minutes_to_accept"),
+        minutes("accepted_at", "picked_up_at").alias("minutes_to_pick_up"),
+        minutes("picked_up_at", "delivered_at").alias("minutes_to_deliver"),
+        minutes("created_at", "delivered_at").alias("minutes_total"),
+        (F.array_sort(known) == known).alias("in_order"),
+    )
+
+
+def online_features(silver: DataFrame, metrics: DataFrame, now: dt.datetime) -> DataFrame:
+    """The current ETA features of each driver and restaurant, as an event at ``now`` would see them.
+
+    Only events before ``now`` count.  One row per entity, for a store that serves a model.
+    """
+    at = F.lit(now).cast("timestamp")
+    silver = silver.filter(F.col("event_ts") < at)
+    events = silver.withColumn("_rank", status_rank(F.col("status")))
+    latest = events.groupBy("order_id").agg(
+        F.max(F.struct("event_ts", "_rank", "status", "_ingested_at", "offset", "partition", "driver_id", "restaurant_id")).alias("_top")
+    ).select("_top.*")
+
+    def entities(entity: str, kind: str) -> DataFrame:
+        seen = silver.filter(F.col(entity).isNotNull()).groupBy(F.col(entity).alias("entity_id")).agg(F.max("event_ts").alias("last_event_ts"))
+        active = latest.filter(F.col("status").isin(*ENTITY_STATES[entity])).groupBy(F.col(entity).alias("entity_id"))
+        joined = lookup(seen, active.agg(F.count(F.lit(1)).alias("active_orders")), ["entity_id"], ["active_orders"])
+        return joined.withColumn("entity_type", F.lit(kind)).withColumn("active_orders", F.coalesce("active_orders", F.lit(0).cast("long")))
+
+    newest_first = Window.partitionBy("restaurant_id").orderBy(F.desc("event_ts"), F.desc("order_id"))
+    delivered = status_filter(silver, ["DELIVERED"]).withColumn("_n", F.row_number().over(newest_first))
+    rates = delivered.filter(F.col("_n") <= TRAILING_DELIVERIES).groupBy(F.col("restaurant_id").alias("entity_id")).agg(
+        F.avg(on_time_flag(F.col("eta_minutes"))).alias("on_time_rate")
+    )
+    closed = metrics.filter(F.col("window_end") <= at).groupBy(F.col("restaurant_id").alias("entity_id")).agg(
+        F.max(F.struct("window_end", "cancel_rate", "avg_eta_minutes")).alias("_hour")
+    ).select("entity_id", F.col("_hour.cancel_rate").alias("last_hour_cancel_rate"), F.col("_hour.avg_eta_minutes").alias("last_hour_avg_eta"))
+    restaurants = lookup(entities("restaurant_id", "restaurant"), rates, ["entity_id"], ["on_time_rate"])
+    restaurants = lookup(restaurants, closed, ["entity_id"], ["last_hour_cancel_rate", "last_hour_avg_eta"])
+    restaurants = restaurants.withColumn("on_time_rate", F.coalesce("on_time_rate", F.lit(DEFAULT_ON_TIME_RATE)))
+    return restaurants.unionByName(entities("driver_id", "driver"), allowMissingColumns=True).select(
+        "entity_type", "entity_id", "active_orders", "on_time_rate", "last_hour_cancel_rate", "last_hour_avg_eta", "last_event_ts"
     )
 
 
@@ -385,7 +436,6 @@ __all__ = [
     "driver_load",
     "eta_model_features",
     "feature_mart",
-    "latest_feature_per_order",
     "lookup",
     "order_current_status",
     "point_in_time_counts",

@@ -215,3 +215,27 @@ def restaurant_sla_daily(silver: DataFrame) -> DataFrame:
         "avg_delivery_minutes",
         "avg_quoted_eta",
     )
+
+
+def restated_hours(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Restaurant hours that were added, removed or changed between two versions of the hourly metrics.
+
+    NULL equals NULL, restaurants included, and averages may differ in their last digits.
+    """
+    measures = ["order_count", "canceled_count", "avg_order_value", "avg_eta_minutes"]
+    both = old.select("*", F.lit("old").alias("_side")).unionByName(new.select("*", F.lit("new").alias("_side")))
+    sides = both.groupBy("restaurant_id", "window_start").agg(
+        *[F.max(F.when(F.col("_side") == side, F.struct(*measures))).alias(side) for side in ("old", "new")]
+    )
+
+    def same(measure: str) -> Column:
+        a, b = F.col(f"old.{measure}"), F.col(f"new.{measure}")
+        if measure.endswith("_count"):
+            return a == b
+        return a.eqNullSafe(b) | F.coalesce(F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+
+    unchanged = same(measures[0]) & same(measures[1]) & same(measures[2]) & same(measures[3])
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~unchanged, "changed")
+    return sides.withColumn("change", change).filter("change is not null").select(
+        "restaurant_id", "window_start", "change", *[F.col(f"{side}.{m}").alias(f"{side}_{m}") for m in measures for side in ("old", "new")]
+    )

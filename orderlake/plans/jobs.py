@@ -34,6 +34,7 @@ from orderlake.schemas import (
 from orderlake.session import ensure_utc, work_dir
 from orderlake.sources.lake import (
     append_batch,
+    append_partitions,
     append_rows,
     publish_table,
     read_batch_log,
@@ -499,11 +500,10 @@ def external_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     location = f"{root}/gold/metrics"
     early = hourly.filter(_before("window_start", SPLIT_AT))
     late = hourly.filter(~_before("window_start", SPLIT_AT))
-    writers = spark.sparkContext.defaultParallelism
-    early.repartition(writers, "window_start").write.partitionBy("window_start").mode("append").parquet(location)
+    append_partitions(early, location, ["window_start"])
     name = "restaurant_ops_metrics_external"
     publish_table(spark, name, location, METRICS_SCHEMA)
-    late.repartition(writers, "window_start").write.partitionBy("window_start").mode("append").parquet(location)
+    append_partitions(late, location, ["window_start"])
     spark.catalog.refreshTable(name)
     return spark.table(name).select(*METRICS_COLUMNS)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.operators.features import eta_model_features, feature_mart, staging_features
-from orderlake.operators.keyed import EPOCH_1900, merge_keep_latest, rows_after_mark
+from orderlake.operators.keyed import EPOCH_1900, high_water_mark, merge_keep_latest
 from orderlake.operators.metrics import daily_rollup, restaurant_ops_metrics, staging_metrics
 from orderlake.operators.quality import (
     FreshnessSource,
@@ -89,34 +89,29 @@ def load_feature_mart(
     lake_root: str,
     lookback: dt.timedelta | None = None,
     name: str = FEATURE_MART_TABLE,
+    more_metrics: dict[str, str] | None = None,
 ) -> DataFrame:
     """Load the feature mart ``name`` incrementally by event time.
 
-    The first run loads everything.  Later runs load only mart rows later
-    than the mart's greatest event time (less ``lookback`` when given) and
-    upsert them by order id, an order keeping its latest row and at equal
-    times the newly loaded one.  New source
-    columns are added to the mart with NULL on older rows.
+    The first run loads everything.  Later runs build only the orders with an
+    event later than the mart's greatest event time (less ``lookback`` when given)
+    and upsert them by order id, an order keeping its latest row and at equal
+    times the newly loaded one.  New source columns, as ``more_metrics`` brings
+    (see :func:`~orderlake.operators.features.feature_mart`), are added to the
+    mart with NULL on older rows.
     """
-    fresh = feature_mart(silver, metrics)
     base = f"{lake_root}/marts/{name}"
     if not spark.catalog.tableExists(name):
-        return replace_table(spark, name, fresh, base)
+        return replace_table(spark, name, feature_mart(silver, metrics, more_metrics=more_metrics), base)
     current = spark.table(name)
-    if lookback is None:
-        loaded = rows_after_mark(fresh, current, "event_ts", EPOCH_1900)
-    else:
-        mark = current.agg(F.max("event_ts")).scalar()
-        loaded = fresh.filter(
-            F.col("event_ts") > F.coalesce(mark - F.expr(f"INTERVAL {int(lookback.total_seconds())} SECONDS"),
-                                           F.lit(EPOCH_1900).cast("timestamp"))
-        )
-    for field in loaded.schema.fields:
-        if field.name not in current.columns:
-            current = current.withColumn(field.name, F.lit(None).cast(field.dataType))
-    ordered = current.columns
-    merged = merge_keep_latest(current.select(*ordered), loaded.select(*[c for c in ordered if c in loaded.columns]), ["order_id"], ["event_ts"])
-    return replace_table(spark, name, merged, base)
+    mark = high_water_mark(current, "event_ts", EPOCH_1900)
+    if lookback is not None:
+        mark = mark - F.expr(f"INTERVAL {int(lookback.total_seconds())} SECONDS")
+    loaded = feature_mart(silver, metrics, mark, more_metrics)
+    both = current.limit(0).unionByName(loaded.limit(0), allowMissingColumns=True).columns
+    older = current.select("*", *[F.lit(None).cast(loaded.schema[c].dataType).alias(c) for c in both if c not in current.columns])
+    newer = loaded.select("*", *[F.lit(None).cast(current.schema[c].dataType).alias(c) for c in both if c not in loaded.columns])
+    return replace_table(spark, name, merge_keep_latest(older, newer, ["order_id"], ["event_ts"]), base)
 
 
 def publish_daily_mart(spark: SparkSession, metrics: DataFrame, lake_root: str) -> DataFrame:

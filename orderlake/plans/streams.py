@@ -8,6 +8,7 @@ processing-time triggers (10 s landing, 30 s refining).
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from orderlake.sources.streams import message_stream, table_stream
 from orderlake.streaming.landing import LANDING_TRIGGER, land_available, start_landing, start_stream
 from orderlake.streaming.metrics import read_hourly_metrics, start_hourly_metrics
 from orderlake.streaming.refine import compact_silver, read_quarantine, read_silver, start_refine
+from orderlake.streaming.stalls import STALL_LIMIT, read_stall_alerts, start_stall_alerts
 
 MESSAGES = "order_messages.parquet"
 BRONZE = "bronze_orders.parquet"
@@ -161,3 +163,11 @@ def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, f"{data_dir}/{SILVER}", f"{root}/metrics", f"{root}/_checkpoints/metrics", None
     ).awaitTermination()
     return read_hourly_metrics(spark, f"{root}/metrics")
+
+
+def stalled_order_alerts(spark: SparkSession, data_dir: str, limit: dt.timedelta = STALL_LIMIT) -> DataFrame:
+    """Watch the Silver stream for orders without a next event within ``limit``; return all alerts."""
+    ensure_utc(spark)
+    root = work_dir(spark, "stalled_order_alerts")
+    start_stall_alerts(spark, f"{data_dir}/{SILVER}", f"{root}/alerts", f"{root}/_checkpoints/alerts", limit).awaitTermination()
+    return read_stall_alerts(spark, f"{root}/alerts", limit)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,9 +68,26 @@ def write_snapshot(
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
     writer.save(path)
+    if partition_by:
+        _keep_columns(df, path, fmt)
     return path
 
 
+def _keep_columns(df: DataFrame, path: str, fmt: str) -> None:
+    """Give a partitioned table without rows, which has no file, one that tells its columns."""
+    try:
+        read_table(df.sparkSession, path, fmt)
+    except AnalysisException:
+        df.limit(0).write.format(fmt).mode("append").save(path)
+
+
+def append_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+    """Append rows to the partition folders of the table at ``path``, one file for each."""
+    writers = df.sparkSession.sparkContext.defaultParallelism
+    df.repartition(writers, *partition_by).write.format(fmt).partitionBy(*partition_by).mode("append").save(path)
+    _keep_columns(df, path, fmt)
+
+
 def publish_table(
     spark: SparkSession, name: str, path: str, schema: T.StructType, fmt: str = "parquet"
 ) -> DataFrame:
@@ -145,3 +163,27 @@ def read_batch_log(
     latest = log.groupBy("_batch").agg(F.max("_attempt").alias("_attempt"))
     kept = log.join(latest, ["_batch", "_attempt"], "left_semi")
     return kept.select(*schema.fieldNames(), *(["_batch"] if keep_batch else []))
+
+
+def write_version(df: DataFrame, base: str, number: int) -> str:
+    """Write version ``number`` of the table at ``base`` as a folder of its own; return its path.
+
+    Writing a version again replaces it.
+    """
+    path = f"{base}/version-{number:020d}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def versions(spark: SparkSession, base: str) -> dict[int, str]:
+    """The completely written versions of the table at ``base`` by number."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/version-*/_SUCCESS")
+    found = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
+    paths = [status.getPath().getParent() for status in found or []]
+    return {int(path.getName().rpartition("-")[2]): path.toString() for path in paths}
+
+
+def latest_version(spark: SparkSession, base: str, below: int | None = None) -> str | None:
+    """The path of the newest version (of those numbered below ``below``), or None."""
+    found = {n: path for n, path in versions(spark, base).items() if below is None or n < below}
+    return found[max(found)] if found else None

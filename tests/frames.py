@@ -8,7 +8,7 @@ import datetime as dt
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["order_messages", "bronze_orders", "silver_orders"]
+TABLES = ["order_messages", "bronze_orders", "silver_orders", "silver_batches"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
