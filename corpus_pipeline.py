@@ -24,8 +24,11 @@ from orderlake.sources.lake import read_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model of the toxicity labels scores below one half."""
+    if docs.isEmpty():
+        return docs
     model = fit_toxicity(docs, read_table(spark, f"{data_dir}/labels.parquet"))
-    return score_toxicity(docs, model).filter("toxicity < 0.5").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return score_toxicity(rows, model).filter("toxicity < 0.5").select("document.*")
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
