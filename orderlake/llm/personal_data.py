@@ -2,22 +2,24 @@
 
 E-mail and IP addresses, card and phone numbers are found by their patterns.
 A linear-chain conditional random field (CRF) over word shapes adds stretches
-that look like them but break the patterns: a number without its country code,
-an address with odd signs.  It is trained from a small table of texts labelled
-by the patterns, where words that only nearly fit are left to its judgement by
-their neighbours and shapes, and decoded by Viterbi for a batch of texts at once.
+that mean the same but break the patterns: a phone number without its country
+code, a card number with dots.  It learns from lines that the patterns label and
+from a small table labelled by hand.  Lines with numbers that only nearly fit are
+left to that table: the patterns would teach that they are nothing.  Labels come
+from Viterbi for a batch of texts at once; a stretch is added only if its digits
+can be what the label says.
 
 Words are what white space separates.  A chain of words is cut where two words
 in a row have neither digit nor ``@``: nothing personal spans such a gap.
 
 A NULL text counts as empty and has no spans.  Found spans never overlap those
-of the patterns.  An empty table gives an empty result; a training table
-without personal data gives a model that adds nothing.
+of the patterns.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,6 +42,20 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 
 MAX_TRAINING_TEXTS = 2_000
+# Only so many words of a chain are learnt from; all words of all texts are labelled.
+MAX_TRAINING_WORDS = 60
+# Words of all chains decoded at once, padding included; about 300 bytes each.  A longer chain goes alone.
+MAX_BLOCK_WORDS = 1 << 17
+# Made-up lines labelled by hand: what stands in brackets is a phone number, other numbers are nothing.
+LABELLED = [
+    "call me on [020 7946 0958] after six", "ring [(555) 010-0199] or come by", "phone: [01632 960 123]", "my number is [555-010-0142] at home",
+    "tel. [01632 960983], ask for Sam", "text [0171 5550 134] when you arrive", "fax [030 5550 1234] or phone [030 5550 1235]",
+    "order 20394 0193 was sent", "invoice no 4402 7719 3381 2205 is due", "see pages 120 134 and 512", "in 1999 2004 and 2012 it rose",
+    "batch 00394857 of 2024-05-17 passed", "the code is 8847 2210 today", "rooms 101 102 103 are free", "part 55-2301-77 fits", "about 12 000 000 people",
+]
+BRACKETED = re.compile(r"\[([^]]*)\]")
+# Numbers that could be personal: seven digits or more with at most two signs between them.
+NEAR_MISS = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){6}")
 SHAPE_BUCKETS = 1 << 12
 ITERATIONS = 120
 Span = tuple[int, int, int]
@@ -51,6 +67,23 @@ def luhn_valid(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def _is_address(parts: list[str]) -> bool:
+    """Whether no part is over 255, however many zeros lead it."""
+    shortened = [p.lstrip("0") or "0" for p in parts]
+    return all(len(p) < 4 and int(p) < 256 for p in shortened)
+
+
+def plausible(kind: int, found: str) -> bool:
+    """Whether the digits of a stretch can be what the model takes it for."""
+    digits = NOT_DIGITS.sub("", found)
+    if kind == 0:
+        return "@" in found
+    if kind == 1:
+        parts = re.findall("[0-9]+", found)
+        return len(parts) == 4 and _is_address(parts)
+    return (14 <= len(digits) <= 19 and luhn_valid(digits)) if kind == 2 else 7 <= len(digits) <= 15
+
+
 def find_emails(text: str) -> Iterator[tuple[int, int]]:
     """E-mail addresses; each ``@`` is tried with all name characters before it."""
     last = 0
@@ -68,7 +101,7 @@ def find_emails(text: str) -> Iterator[tuple[int, int]]:
 def find_patterns(text: str) -> list[Span]:
     """Spans (start, kind's number, end) of all patterns, in order."""
     spans = [(s, 0, e) for s, e in find_emails(text)]
-    spans += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [(m.start(), 1, m.end()) for m in IP.finditer(text) if _is_address(m[0].split("."))]
     for match in CARD.finditer(text):
         digits = NOT_DIGITS.sub("", match[0])
         if 14 <= len(digits) <= 19 and luhn_valid(digits):
@@ -87,11 +120,11 @@ def word_shape(word: str) -> str:
     """Letters as one a, digits as 9 (five or more as 8), signs as they are."""
     for pattern, mark in _SHAPES:
         word = pattern.sub(mark, word)
-    return word[:24]
+    return word
 
 
 def _bucket(shape: str) -> int:
-    return int.from_bytes(shape.encode()[:24], "little") % 4_093
+    return zlib.crc32(shape.encode()) % 4_093
 
 
 @dataclass
@@ -215,27 +248,47 @@ class ShapeCrf:
         return labels
 
 
+def _labelled_by_hand() -> Iterator[tuple[str, list[Span]]]:
+    """The lines of :data:`LABELLED` without brackets, and the spans that these mark."""
+    for line in LABELLED:
+        spans = [(m.start() - 2 * i, 3, m.end() - 2 * i - 2) for i, m in enumerate(BRACKETED.finditer(line))]
+        yield BRACKETED.sub(r"\1", line), spans
+
+
 def train_crf(texts: list[str]) -> ShapeCrf:
-    """A CRF from texts that the patterns label word by word."""
+    """A CRF from ``texts`` that the patterns label word by word, and from the table labelled by hand."""
     chains, labels = [], []
-    for number, text in enumerate(texts):
-        spans = find_patterns(text)
-        for chain in word_chains(number, text):
-            chains.append(chain.shapes[:60])
-            labels.append([next((k + 1 for s, k, e in spans if s < end and start < e), 0) for start, end in chain.places[:60]])
-    model = ShapeCrf()
-    if not chains:
-        return model
+    by_patterns = [(text, find_patterns(text)) for text in texts]
+    clear = [
+        (text, spans) for text, spans in by_patterns if all(any(s < m.end() and m.start() < e for s, _, e in spans) for m in NEAR_MISS.finditer(text))
+    ]
+    by_hand = list(_labelled_by_hand())
+    # Together the lines labelled by hand weigh about a quarter of the others.
+    for text, spans in clear + by_hand * (1 + len(clear) // (4 * len(by_hand))):
+        for chain in word_chains(0, text):
+            chains.append(chain.shapes[:MAX_TRAINING_WORDS])
+            places = chain.places[:MAX_TRAINING_WORDS]
+            labels.append([next((k + 1 for s, k, e in spans if s < end and start < e), 0) for start, end in places])
     known = padded([[1] * len(c) for c in chains], 0).astype(bool)
-    return model.fit(padded(chains, SHAPE_BUCKETS - 1), padded(labels, 0), known)
+    return ShapeCrf().fit(padded(chains, SHAPE_BUCKETS - 1), padded(labels, 0), known)
+
+
+def _blocks(chains: list[Chain]) -> Iterator[list[Chain]]:
+    """Chains of similar length, together at most ``MAX_BLOCK_WORDS`` words when padded."""
+    block: list[Chain] = []
+    for chain in sorted(chains, key=lambda c: len(c.shapes)):
+        if block and (len(block) + 1) * len(chain.shapes) > MAX_BLOCK_WORDS:
+            yield block
+            block = []
+        block.append(chain)
+    if block:
+        yield block
 
 
 def likely_spans(model: ShapeCrf, texts: list[str]) -> list[list[Span]]:
-    """Stretches that the model labels, for each text; neighbouring words of one kind are joined."""
+    """Plausible stretches that the model labels, for each text; neighbouring words of one kind are joined."""
     out: list[list[Span]] = [[] for _ in texts]
-    chains = sorted((c for i, t in enumerate(texts) for c in word_chains(i, t)), key=lambda c: len(c.shapes))
-    for first in range(0, len(chains), 512):
-        block = chains[first : first + 512]
+    for block in _blocks([c for i, t in enumerate(texts) for c in word_chains(i, t)]):
         for chain, labels in zip(block, model.decode(padded([c.shapes for c in block], SHAPE_BUCKETS - 1)).tolist()):
             before = 0
             for (start, end), label in zip(chain.places, labels):
@@ -244,7 +297,7 @@ def likely_spans(model: ShapeCrf, texts: list[str]) -> list[list[Span]]:
                 elif label:
                     out[chain.text].append((start, label - 1, end))
                 before = label
-    return out
+    return [[(s, k, e) for s, k, e in spans if plausible(k, text[s:e])] for text, spans in zip(texts, out)]
 
 
 def find_personal_data(df: DataFrame, model: ShapeCrf, text_col: str = "text") -> DataFrame:
@@ -262,7 +315,7 @@ def find_personal_data(df: DataFrame, model: ShapeCrf, text_col: str = "text") -
         return pa.array([[{"start": s, "rank": k, "end": e, "kind": prefix + KINDS[k]} for s, k, e in spans] for spans in found], kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             texts = [t or "" for t in batch.column(text_col).to_pylist()]
             exact = [find_patterns(t) for t in texts]
             likely = [
@@ -279,10 +332,11 @@ def find_personal_data(df: DataFrame, model: ShapeCrf, text_col: str = "text") -
 
 
 def training_texts(docs: DataFrame, text_col: str = "text", max_texts: int = MAX_TRAINING_TEXTS) -> list[str]:
-    """At most ``max_texts`` lines with digits or ``@``, chosen by hash; 1,000 characters of each."""
+    """At most ``max_texts`` lines with digits or ``@``, the least of each hash bucket; 1,000 characters of each."""
     lines = docs.select(F.explode(F.split(text_col, "\n")).alias("line")).filter(F.col("line").rlike("[0-9@]"))
-    chosen = lines.select(F.substring("line", 1, 1000).alias("line")).orderBy(F.xxhash64("line"), "line").limit(max_texts)
-    return [row["line"] for row in chosen.collect()]
+    line, place = F.substring("line", 1, 1000).alias("line"), F.xxhash64("line")
+    chosen = lines.groupBy(F.pmod(place, F.lit(max_texts)).alias("bucket")).agg(F.min(F.struct(place.alias("place"), line)).alias("least"))
+    return [row["line"] for row in chosen.select("least.line").orderBy("line").collect()]
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

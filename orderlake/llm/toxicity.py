@@ -101,9 +101,11 @@ def held_out(id_col: str) -> Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model that learnt from labels outside the held-out fifth.
 
-    Returns doc_id, held_out, score and predicted (1 from a score of 0.5 on).
+    Returns doc_id, held_out, score and predicted (1 from a score of 0.5 on); no rows, and no model, without documents.
     """
     docs = read_table(spark, f"{data_dir}/documents.parquet").select("doc_id", "text")
+    if docs.isEmpty():
+        return docs.select("doc_id", F.lit(False).alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     labels = read_table(spark, f"{data_dir}/labels.parquet").filter(~held_out("doc_id"))
     scored = score_toxicity(docs, fit_toxicity(docs, labels))
     return scored.select(

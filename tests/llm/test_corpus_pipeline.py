@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from orderlake.sources.lake import read_table
 
@@ -26,3 +28,19 @@ def test_stages_pass_documents_on(spark, mid_dir, scratch):
             assert docs.count() == docs.select("text").distinct().count()
     assert rows > kept["toxicity"] > kept["exact copies"] > kept["near copies"] >= kept["source mix"] == kept["tokens"] > 0
     assert docs.filter("n_tokens != size(ids)").isEmpty()
+
+
+def test_odd_documents_pass_all_stages(spark, small_dir, scratch):
+    """Made up for the test: NULLs, repeated rows, a clashing column, and no documents at all."""
+    docs = read_table(spark, f"{small_dir}/documents.parquet").withColumn("toxicity", F.lit("kept"))
+    odd = spark.createDataFrame([(900_001, None), (900_002, None), (900_003, ""), (900_004, "one word"), (900_004, "one word")], "doc_id long, text string")
+    for case, rows in {"odd": docs.unionByName(odd, allowMissingColumns=True), "empty": docs.limit(0)}.items():
+        for number, (name, stage) in enumerate(corpus_pipeline.STAGES):
+            stage(spark, rows, small_dir).write.parquet(f"{scratch}/{case}-{number}")
+            rows = read_table(spark, f"{scratch}/{case}-{number}")
+            if name != "tokens":
+                assert rows.columns == docs.columns
+            if name == "near copies":
+                ids = [r["doc_id"] for r in rows.filter("doc_id > 900000").collect()]
+                assert len(ids) == len(set(ids)) and (900_004 in ids) == (case == "odd")
+        assert rows.isEmpty() == (case == "empty")

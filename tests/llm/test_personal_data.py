@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 
@@ -82,6 +83,30 @@ def test_model_learns_labels_that_it_has_not_seen():
     assert hits >= 90
 
 
+def test_numbers_of_any_length_are_addresses_or_not():
+    zeros = "0" * 5_000
+    assert [k for _, k, _ in find_patterns(f"{zeros}.1.1.1 and {zeros}7.1.1.255 but 1{zeros}.1.1.1")] == [1, 1]
+
+
+def test_finds_numbers_without_country_code_and_leaves_order_numbers_alone():
+    """Made-up lines: local phone numbers in unseen forms, and numbers that fail the card checksum."""
+    rng = random.Random(8)
+    lines = [f"write to user{rng.randrange(999)}@mail.example or pay with 4111 1111 1111 1111 by {rng.randrange(1990, 2030)}" for _ in range(200)]
+    model = train_crf(lines + [f"ask at 020 7946 {rng.randrange(1000, 9999)} today" for _ in range(100)])
+    text = "please call 020 7946 0811 before noon"
+    assert likely_spans(model, [text]) == [[(12, 3, 25)]]
+    assert likely_spans(model, ["pay with 4111 1111 1111 1112 by then", "see 4 of 1998"]) == [[], []]
+
+
+def test_a_long_line_of_numbers_is_decoded_alone():
+    line = "1234 " * 200_000  # 1 MB
+    model = train_crf([])
+    tracemalloc.start()
+    likely_spans(model, [line, "a 1 b", *["x 12 y"] * 600])
+    assert tracemalloc.get_traced_memory()[1] < 400e6
+    tracemalloc.stop()
+
+
 def test_odd_rows_and_clashing_columns(spark):
     model = train_crf([])
     rows = [(1, None, "e"), (1, None, "e"), (None, "", None), (3, "ask me@example.com", "e")]
