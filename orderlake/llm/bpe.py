@@ -83,6 +83,12 @@ class BpeEncoder(dict):
     def __reduce__(self):
         return BpeEncoder, self.source
 
+    def forget(self) -> None:
+        """Free the memory of all results kept."""
+        self.clear()
+        self.words = {}
+        self.compatible = {}
+
     def _holds(self, left: int, right: int, limit: float = math.inf) -> bool:
         """Whether no merge before ``limit`` joins the two tokens across their boundary.
 
@@ -210,6 +216,8 @@ def encode_texts(df: DataFrame, encoder: BpeEncoder, text_col: str = "text", ids
                 part = batch.slice(start, 500)
                 ids = [np.array(shared.value.encode(t or ""), np.int32) for t in part.column(text_col).to_pylist()]
                 yield _replace(part, ids_col, pa.array(ids, pa.list_(pa.int32())))
+        # Workers live on after a task, and other work on the machine needs the memory.
+        shared.value.forget()
 
     return df.mapInArrow(run, _with_column(df, ids_col, T.ArrayType(T.IntegerType())))
 
