@@ -168,19 +168,19 @@ def read_batch_log(
 def write_version(df: DataFrame, base: str, number: int) -> str:
     """Write version ``number`` of the table at ``base`` as a folder of its own; return its path.
 
-    Writing a version again replaces it.
+    A version that is written again takes the place of the earlier attempt, whose files stay.
     """
-    path = f"{base}/version-{number:020d}"
-    df.write.mode("overwrite").parquet(path)
+    path = f"{base}/version-{number:020d}-{time.time_ns():020d}"
+    df.write.parquet(path)
     return path
 
 
 def versions(spark: SparkSession, base: str) -> dict[int, str]:
-    """The completely written versions of the table at ``base`` by number."""
+    """The completely written versions of the table at ``base`` by number, each by its latest attempt."""
     location = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/version-*/_SUCCESS")
     found = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
-    paths = [status.getPath().getParent() for status in found or []]
-    return {int(path.getName().rpartition("-")[2]): path.toString() for path in paths}
+    paths = sorted((status.getPath().getParent() for status in found or []), key=lambda path: path.getName())
+    return {int(path.getName().split("-")[1]): path.toString() for path in paths}
 
 
 def latest_version(spark: SparkSession, base: str, below: int | None = None) -> str | None:

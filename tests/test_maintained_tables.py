@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans import jobs
 from orderlake.schemas import SILVER_COLUMNS
-from orderlake.sources.lake import write_version
+from orderlake.sources.lake import latest_version, write_version
 from orderlake.streaming import compaction
 from orderlake.streaming.stalls import read_stall_alerts, start_stall_alerts
 from rows import at, silver
@@ -61,7 +61,7 @@ def test_folding_at_any_batch_changes_nothing(spark, scratch, small_dir):
         assert _current(spark, scratch) == whole
     # A fold that stopped half-way leaves a folder that doesn't count.
     compaction.read_current(spark, scratch).limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{scratch}/snapshots/version-{numbers[-1] + 1:020d}"
+        f"{scratch}/snapshots/version-{numbers[-1] + 1:020d}-0"
     )
     assert _current(spark, scratch) == whole
     assert len(whole) == len({(r[1], r[5]) for r in whole})
@@ -78,5 +78,6 @@ def test_reads_after_a_fold_open_only_newer_ranges(spark, scratch):
 
 
 def test_versions_are_replaced_when_written_again(spark, scratch):
-    write_version(spark.range(3), scratch, 1)
-    assert spark.read.parquet(write_version(spark.range(2), scratch, 1)).count() == 2
+    for size in (3, 2):
+        write_version(spark.range(size), scratch, 1)
+    assert spark.read.parquet(latest_version(spark, scratch)).count() == 2 and latest_version(spark, scratch, below=1) is None
