@@ -39,12 +39,33 @@ WEAK_KINDS = ("key", "endpoint")
 # What each weak kind needs beside it.
 COMPLEMENTS = {"key": ("access",), "endpoint": ("access", "assign", "hex")}
 SCOPE_CHARS = 400
+BLOCK_MATCHES = 256
 
 
-def match_spans(text: Column, pattern: str, kind: str, keep: Column | None = None) -> Column:
+def _end_to_end(steps: Column, rank: int, kind: str) -> Column:
+    """Struct of the spans that ``steps`` (gap, match) lengths give from position 0 on, and of where the last ends."""
+
+    def add(done: Column, step: Column) -> Column:
+        start = done["at"] + step["gap"]
+        end = start + step["match"]
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+
+    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), no_spans().alias("spans")), add)
+
+
+def _moved(spans: Column, by: Column) -> Column:
+    return F.transform(
+        spans,
+        lambda s: F.struct((s["start"] + by).alias("start"), s["rank"].alias("rank"), (s["end"] + by).alias("end"), s["kind"].alias("kind")),
+    )
+
+
+def match_spans(text: Column, pattern: str, kind: str) -> Column:
     """Array of (start, rank, end, kind) of all matches, from the lengths of matches and gaps.
 
-    Patterns must not match the empty string.
+    Lengths are summed in blocks, whose spans then move to their place, so the time
+    grows with the number of matches.  Patterns must not match the empty string.
     """
     rank = (STRONG_KINDS + WEAK_KINDS).index(kind)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -53,30 +74,31 @@ def match_spans(text: Column, pattern: str, kind: str, keep: Column | None = Non
         F.transform(F.slice(gaps, 1, F.size(matches)), F.length).alias("gap"),
         F.transform(matches, F.length).alias("match"),
     )
-    ended = F.aggregate(
-        steps,
-        F.struct(F.lit(0).alias("at"), no_spans().alias("spans")),
-        lambda a, s: F.struct(
-            (a["at"] + s["gap"] + s["match"]).alias("at"),
-            F.concat(
-                a["spans"],
-                F.array(
-                    F.struct(
-                        (a["at"] + s["gap"]).alias("start"), F.lit(rank).alias("rank"),
-                        (a["at"] + s["gap"] + s["match"]).alias("end"), F.lit(kind).alias("kind"),
-                    )
-                ),
-            ).alias("spans"),
+    # An array of one element names the steps, so that they are not found anew for each block.
+    blocks = F.flatten(
+        F.transform(
+            F.array(steps),
+            lambda all_steps: F.transform(
+                F.sequence(F.lit(1), F.size(all_steps), F.lit(BLOCK_MATCHES)),
+                lambda first: _end_to_end(F.slice(all_steps, first, F.lit(BLOCK_MATCHES)), rank, kind),
+            ),
+        )
+    )
+    placed = F.aggregate(
+        blocks,
+        F.struct(F.lit(0).alias("at"), F.array(no_spans()).alias("spans")),
+        lambda done, block: F.struct(
+            (done["at"] + block["at"]).alias("at"), F.concat(done["spans"], F.array(_moved(block["spans"], done["at"]))).alias("spans")
         ),
     )["spans"]
-    return F.when(text.rlike(pattern), ended).otherwise(no_spans())
+    return F.when(text.rlike(pattern), F.flatten(placed)).otherwise(no_spans())
 
 
 def _assigned(text: Column) -> Column:
     """Spans of assignments whose value has ``ASSIGN_MIN_CHARS`` characters or more."""
-    spans = match_spans(text, ASSIGN_PATTERN, "assign")
     values = F.regexp_extract_all(text, F.lit(ASSIGN_PATTERN), F.lit(2))
-    return F.filter(spans, lambda s, i: F.length(F.get(values, i)) >= ASSIGN_MIN_CHARS)
+    found = F.arrays_zip(match_spans(text, ASSIGN_PATTERN, "assign").alias("span"), F.transform(values, F.length).alias("chars"))
+    return F.transform(F.filter(found, lambda f: f["chars"] >= ASSIGN_MIN_CHARS), lambda f: f["span"])
 
 
 def linked_parts(scans: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
