@@ -42,13 +42,18 @@ URL_RULES = (
     UrlRule("block", "example.com", "/de/"),
     UrlRule("allow", "org", "/fr/"),
 )
-# Suffixes of two labels below which anyone can register a name.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.in", "co.nz")
+# Country codes below which names are registered under a general label, as in co.uk or com.br.
+TWO_LABEL_SUFFIX = r"(^|\.)(ac|co|com|edu|go|gob|gov|mil|ne|net|or|org)\.[a-z]{2}$"
 MIN_GOOD = 0.5
 # Standard deviations between the posterior mean and its upper bound.
 BOUND_WIDTH = 1.645
 JUNK_MARKS = "%*$#|~^"
 MAX_JUNK_SHARE = 0.01
+# Words of gambling, adult, drug, loan and spam sites.
+UNWANTED_WORDS = (
+    "adult", "bets", "betting", "casino", "cialis", "escort", "gambling", "jackpot", "payday", "pills", "poker", "porn", "sex", "slots", "spam",
+    "viagra", "xxx",
+)
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -78,7 +83,7 @@ def match_rule(host: Column, path: Column, rules: tuple[UrlRule, ...] = URL_RULE
 
 def host_levels(host: Column) -> dict[str, Column]:
     """Public suffix, registered domain and host."""
-    labels = F.when(F.substring_index(host, ".", -2).isin(*TWO_LABEL_SUFFIXES), 2).otherwise(1)
+    labels = F.when(host.rlike(TWO_LABEL_SUFFIX), 2).otherwise(1)
     return {
         "suffix": F.when(labels == 2, F.substring_index(host, ".", -2)).otherwise(F.substring_index(host, ".", -1)),
         "domain": F.when(labels == 2, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2)),
@@ -126,13 +131,18 @@ def judge_urls(
     )
 
 
+def page_outcome(html: Column) -> Column:
+    """Whether a page's source is good: few junk marks and no word of unwanted sites; NULL without source."""
+    source = F.nullif(html, F.lit(""))
+    junk = (F.length(source) - F.length(F.translate(source, JUNK_MARKS, ""))) / F.length(source)
+    return (junk <= MAX_JUNK_SHARE) & ~source.rlike(rf"(?i)\b({'|'.join(UNWANTED_WORDS)})\b")
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its url.
 
-    A page counts as labelled good or bad by the share of junk marks in its
-    source; a page without source is not labelled.
+    Where no rule fits, a host is blocked if most of its pages are surely bad,
+    as :func:`page_outcome` labels them; one bad page of a good host stays.
     """
-    html = F.nullif("html", F.lit(""))
-    junk = (F.length(html) - F.length(F.translate(html, JUNK_MARKS, ""))) / F.length(html)
     pages = read_table(spark, f"{data_dir}/pages.parquet")
-    return judge_urls(pages.select("page_id", "url", (junk <= MAX_JUNK_SHARE).alias("good")))
+    return judge_urls(pages.select("page_id", "url", page_outcome(F.col("html")).alias("good")))

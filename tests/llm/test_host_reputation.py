@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from urllib.parse import urlunsplit
 
-from orderlake.llm.host_reputation import URL_RULES, judge_urls, page_verdicts
+from pyspark.sql import functions as F
+
+from orderlake.llm.host_reputation import URL_RULES, host_levels, judge_urls, page_outcome, page_verdicts
 from orderlake.sources.lake import read_table
 
 SCHEMA = "page_id long, url string, good boolean, host int, suffix string"
@@ -65,3 +67,19 @@ def test_pages(spark, mid_dir):
         host, path = parts(page["url"])
         row = found[page["page_id"]]
         assert (row["host"], row["path"], row["rule"]) == (host, path, rule(host, path)[0])
+
+
+def test_blocks_hosts_whose_pages_are_unwanted(spark, large_dir):
+    judged = [r for r in page_verdicts(spark, large_dir).collect() if r["rule"] is None]
+    blocked = {r["host"] for r in judged if r["verdict"] == "block"}
+    assert any("casino" in host for host in blocked)
+    assert len(blocked) < 0.2 * len({r["host"] for r in judged})
+
+
+def test_outcomes_and_registered_domains(spark):
+    sources = {"<p>Fine words</p>": True, "<p>Best CASINO</p>": False, "<p>Occasional</p>": True, "%$#" * 9: False, "": None, None: None}
+    pages = spark.createDataFrame([(html,) for html in sources], "html string")
+    assert [r[0] for r in pages.select(page_outcome(F.col("html"))).collect()] == list(sources.values())
+    hosts = {"a.b.co.uk": "b.co.uk", "b.com.br": "b.com.br", "x.y.io": "y.io", "co.uk": "co.uk", "localhost": "localhost", "": ""}
+    found = spark.createDataFrame([(h,) for h in hosts], "host string").select(host_levels(F.col("host"))["domain"]).collect()
+    assert [r[0] for r in found] == list(hosts.values())
