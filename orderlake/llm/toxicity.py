@@ -4,8 +4,11 @@ Beside a weight for each term the machine learns a short vector for each, whose
 products weigh pairs of terms: an insult beside a group's name can count for
 more than the two apart.  Terms are the lower-case words of the whole text and
 the beginnings of longer words, which stand for all their endings; a term
-counts by its share of the text.  Of the hashed terms, those that differ between
-the classes enter the machine, at a bounded rate of false discoveries.
+counts by its share of the text.  Of the hashed terms, two kinds enter the machine:
+those that differ between the classes by themselves, at a bounded rate of false
+discoveries, and those that tell something only in pairs: texts holding both terms
+are toxic at another rate than texts holding either.  Pairs are sought among the
+``PAIR_TERMS`` terms that most of the labelled texts hold.
 
 The machine is fitted on a bounded sample of labelled texts, about ``max_rows``
 at most.  A NULL or empty text has no terms and gets the machine's base score.
@@ -15,10 +18,15 @@ Without labelled texts of both classes there is nothing to learn and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import HashingTF, Normalizer, StandardScaler, UnivariateFeatureSelector
+from pyspark.ml.feature import HashingTF, Normalizer, StandardScaler, UnivariateFeatureSelector, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +42,9 @@ PADDING = 300
 FALSE_DISCOVERIES = 0.01
 # Terms taken where none passes that bar, as with very few labels.
 FEWEST_TERMS = 10
+PAIR_TERMS = 2048
+# Texts whose pairs are counted at a time.
+COUNTED_TEXTS = 1000
 FACTORS = 4
 ITERATIONS = 60
 STEP = 0.03
@@ -56,6 +67,49 @@ def _select_terms(sample: DataFrame, **bar: object) -> UnivariateFeatureSelector
     return selector.fit(sample)
 
 
+def telling_pairs(holding: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which terms belong to a pair that tells more than either of its terms.
+
+    ``holding[i, j]`` counts the texts with terms i and j, ``toxic[i, j]`` the toxic
+    ones among them.  A pair counts if its texts would hardly be drawn from those of
+    one term alone (Chernoff's bound, shared among all pairs).
+    """
+    tells = np.zeros(len(holding), dtype=bool)
+    rates = np.clip(np.diag(toxic) / np.maximum(np.diag(holding), 1), 1e-9, 1 - 1e-9)
+    bar = np.log(max(len(holding), 2) ** 2 / 2 / FALSE_DISCOVERIES)
+    for i in range(len(holding)):
+        n = np.maximum(holding[i], 1)
+        share = np.clip(toxic[i] / n, 1e-12, 1 - 1e-12)
+
+        def surprise(rate: np.ndarray | float) -> np.ndarray:
+            return n * (share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate)))
+
+        found = (holding[i] > 0) & (np.minimum(surprise(rates[i]), surprise(rates)) > bar)
+        tells |= found
+        tells[i] |= found.any()
+    return tells
+
+
+def _pair_terms(sample: DataFrame) -> list[int]:
+    """Terms that tell something in pairs; the sample is bounded, so one task counts them."""
+    held = sample.select(Summarizer.metrics("numNonZeros").summary(F.col("shares"))["numNonZeros"]).first()[0].toArray()
+    often = np.sort(np.argsort(-held, kind="stable")[:PAIR_TERMS])
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((2, len(often), len(often)), dtype=np.float32)
+        for batch in batches:
+            for first in range(0, len(batch), COUNTED_TEXTS):
+                part = batch.iloc[first : first + COUNTED_TEXTS]
+                for label, rows in part.groupby("toxic")["terms"]:
+                    held_here = np.stack([np.isin(often, terms) for terms in rows]).astype(np.float32)
+                    counts[int(label)] += held_here.T @ held_here
+        yield pd.DataFrame({"term": often[telling_pairs(counts.sum(axis=0, dtype=float), counts[1].astype(float))]})
+
+    # Copies of a text count once: all their terms go together.
+    texts = sample.select(F.unwrap_udt("shares")["indices"].alias("terms"), "toxic").distinct()
+    return [row["term"] for row in texts.coalesce(1).mapInPandas(search, "term int").collect()]
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, text_col: str = "text", id_col: str = "doc_id"
 ) -> PipelineModel:
@@ -71,9 +125,9 @@ def fit_toxicity(
     sample = materialize(hashed.select("shares", "toxic"))
     if sample.select("toxic").distinct().count() < 2:
         raise ValueError("toxicity needs labelled texts of both classes")
-    selector = _select_terms(sample, mode="fdr", threshold=FALSE_DISCOVERIES)
-    if not selector.selectedFeatures:
-        selector = _select_terms(sample, mode="numTopFeatures", threshold=FEWEST_TERMS)
+    alone = _select_terms(sample, mode="fdr", threshold=FALSE_DISCOVERIES).selectedFeatures
+    terms = sorted({*alone, *_pair_terms(sample)}) or _select_terms(sample, mode="numTopFeatures", threshold=FEWEST_TERMS).selectedFeatures
+    selector = VectorSlicer(inputCol="shares", outputCol="selected", indices=list(terms))
     selected = selector.transform(sample)
     scaler = StandardScaler(inputCol="selected", outputCol="features").fit(selected)
     workers = docs.sparkSession.sparkContext.defaultParallelism

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from orderlake.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity
+from orderlake.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity, telling_pairs
 from orderlake.sources.lake import read_table
 
 
@@ -37,6 +38,28 @@ def test_learns_pairs_of_terms_and_scores_odd_rows(spark):
     assert score_toxicity(odd.limit(0), model).isEmpty()
 
 
+def test_learns_words_that_tell_nothing_alone(spark):
+    """Half of the texts with either made-up word are toxic, but all with both or with neither."""
+
+    def rows(n: int, seed: int) -> list[tuple]:
+        return [(i, text, int(i % 4 in (0, 3)), 0.0) for i, text, _, _ in made_up_rows(n, seed)]
+
+    train = spark.createDataFrame(rows(800, 1), SCHEMA)
+    model = fit_toxicity(train.select("doc_id", "text"), train.select("doc_id", "toxic"))
+    test = score_toxicity(spark.createDataFrame(rows(400, 2), SCHEMA), model).collect()
+    assert sum((r["toxicity"] >= 0.5) == bool(r["toxic"]) for r in test) >= 360
+
+
+def test_pairs_that_tell_more_than_their_terms():
+    """Terms 0 and 1 matter together, 2 alone, 3 never."""
+    rng = np.random.default_rng(5)
+    held = rng.random((4000, 4)) < 0.5
+    toxic = (held[:, 0] == held[:, 1]) & (rng.random(4000) < 0.9) | held[:, 2]
+    whole = held.astype(float)
+    assert telling_pairs(whole.T @ whole, whole[toxic].T @ whole[toxic]).tolist() == [True, True, False, False]
+    assert not telling_pairs(np.zeros((3, 3)), np.zeros((3, 3))).any()
+
+
 def test_labels_of_one_class_are_an_error(spark):
     train = spark.createDataFrame([(1, "a b", 0, 0.0), (2, "c d", 0, 0.0)], SCHEMA)
     with pytest.raises(ValueError, match="both classes"):
