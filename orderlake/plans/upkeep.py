@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from orderlake.functions.payload import json_string_field, json_type, with_json_object
 from orderlake.functions.rules import broken_rules, order_contract
 from orderlake.functions.timeparse import hour_start
-from orderlake.operators import contracts, features, keyed, metrics, quality
+from orderlake.operators import contracts, drift, features, keyed, metrics, quality
 from orderlake.plans import refresh, scoring
 from orderlake.plans.jobs import BRONZE, MESSAGES, SILVER, UTC, refined_bronze, table
 from orderlake.schemas import FEATURE_MART_COLUMNS, ORDER_EVENT_FIELDS, QUARANTINE_COLUMNS, SILVER_COLUMNS
 from orderlake.session import materialize, work_dir
 from orderlake.sources.lake import replace_table
-from orderlake.streaming import compaction
+from orderlake.streaming import changes, compaction
 from orderlake.streaming.refine import LANDING_ORDER, SILVER_KEYS, refine
 
 LOG = logging.getLogger("orderlake.upkeep")
 
+DRIFT_SPLIT = dt.datetime(2025, 6, 9, tzinfo=UTC)
 SERVED_AT = dt.datetime(2025, 6, 12, tzinfo=UTC)
 # A whole decimal number, as text.
 DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -43,6 +44,14 @@ def silver_compaction(spark: SparkSession, data_dir: str, through: int | None =
     return replace_table(spark, "silver_orders", compaction.read_current(spark, root), f"{root}/published")
 
 
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every change that the Silver upsert log makes, with the rows before and after; return the feed."""
+    root = work_dir(spark, "silver_change_feed")
+    compaction.append_to_log(table(spark, data_dir, "silver_batches"), root)
+    changes.publish_changes(spark, root)
+    return changes.read_changes(spark, root)
+
+
 def repair_amounts(rejected: DataFrame) -> DataFrame:
     """Quarantined rows judged anew, their amount read from the message where it was sent as text.
 
@@ -159,3 +168,20 @@ def eta_batch_scoring(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
     path = f"{work_dir(spark, 'eta_batch_scoring')}/model"
     learned = scoring.save_delivery_model(silver.filter(F.col("event_ts") < F.lit(cutoff).cast("timestamp")), path)
     return scoring.predict_deliveries(scoring.created_orders(silver, cutoff), path if learned else None)
+
+
+def eta_feature_drift(spark: SparkSession, data_dir: str, split: dt.datetime = DRIFT_SPLIT) -> DataFrame:
+    """How far each input of the ETA model has moved since the period before ``split``, to decide when to retrain."""
+    silver = table(spark, data_dir, SILVER)
+    sources = {
+        "eta_minutes": silver,
+        "driver_active_orders restaurant_open_orders": features.point_in_time_counts(silver),
+        "on_time_rate last_hour_cancel_rate last_hour_avg_eta": features.point_in_time_features(silver, metrics.restaurant_ops_metrics(silver)),
+    }
+    current = F.coalesce(F.col("event_ts") >= F.lit(split).cast("timestamp"), F.lit(True)).alias("current")
+    parts = [
+        rows.select(current, F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names.split()])).alias("f"))
+        for names, rows in sources.items()
+    ]
+    values = parts[0].unionByName(parts[1]).unionByName(parts[2]).select("f.*", "current")
+    return drift.feature_drift(values, " ".join(sources).split())

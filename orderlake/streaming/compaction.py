@@ -46,16 +46,21 @@ def _snapshot(spark: SparkSession, root: str, through: int | None = None) -> tup
     return (read_table(spark, found[max(found)], schema=SILVER_SCHEMA), max(found)) if found else (None, None)
 
 
-def read_current(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
-    """Current Silver (as of batch ``through``): the newest snapshot with only newer batches resolved on top."""
-    base, folded = _snapshot(spark, root, through)
+def accepted_rows(spark: SparkSession, root: str, after: int | None = None, through: int | None = None) -> DataFrame:
+    """Rows of the latest attempts of the log's batches later than ``after``, up to ``through``."""
     log = read_table(spark, f"{root}/log", schema=LOG_SCHEMA)
-    if folded is not None:
-        log = log.filter((F.col("batch_range") >= _range_of(folded)) & (F.col("batch_id") > folded))
+    if after is not None:
+        log = log.filter((F.col("batch_range") >= _range_of(after)) & (F.col("batch_id") > after))
     if through is not None:
         log = log.filter((F.col("batch_range") <= _range_of(through)) & (F.col("batch_id") <= through))
     attempts = log.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    valid = log.join(attempts, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return log.join(attempts, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def read_current(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
+    """Current Silver (as of batch ``through``): the newest snapshot with only newer batches resolved on top."""
+    base, folded = _snapshot(spark, root, through)
+    valid = accepted_rows(spark, root, folded, through)
     newer = latest_per_key(valid, SILVER_KEYS, ["batch_id", *LANDING_ORDER]).select(*SILVER_COLUMNS)
     return newer if base is None else upsert(base, newer, SILVER_KEYS)
 
