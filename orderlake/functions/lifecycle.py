@@ -12,6 +12,9 @@ LIFECYCLE = ["CREATED", "ACCEPTED", "PICKED_UP", "DELIVERED", "CANCELED"]
 DRIVER_ACTIVE = ["ACCEPTED", "PICKED_UP"]
 RESTAURANT_OPEN = ["CREATED", "ACCEPTED"]
 
+# Order ids that unrelated orders share.
+PLACEHOLDERS = ["", "00000000-0000-0000-0000-000000000000"]
+
 
 def status_rank(status: Column) -> Column:
     """1-5 along the lifecycle; any other text or NULL ranks lowest (0).

@@ -18,6 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.lifecycle import PLACEHOLDERS
 from orderlake.operators.joins import lookup
 from orderlake.operators.keyed import latest_per_key
 from orderlake.operators.metrics import order_deliveries
@@ -25,8 +26,6 @@ from orderlake.session import materialize
 from orderlake.sources.lake import read_table
 
 CUTOFF = dt.datetime(2025, 6, 11, tzinfo=dt.timezone.utc)
-# Ids that unrelated orders share.
-PLACEHOLDERS = ["", "00000000-0000-0000-0000-000000000000"]
 INPUTS = ["quoted", "unquoted", "restaurant_delay", "hour_sin", "hour_cos"]
 # A restaurant's mean delay counts like one of this many orders without delay.
 PRIOR_ORDERS = 20

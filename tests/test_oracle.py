@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_same_rows, duckdb_rows, spark_rows
-from orderlake.plans import jobs, streams, upkeep
+from orderlake.plans import jobs, planning, streams, upkeep
 from orderlake.plans.oracle import oracle_queries
 
 ORACLE = oracle_queries()
@@ -13,7 +13,7 @@ ORDERED = {"check_suite", "lifecycle_check_suite", "quality_gate", "gated_refres
 
 
 def job(name):
-    return next(getattr(module, name) for module in (jobs, streams, upkeep) if hasattr(module, name))
+    return next(getattr(module, name) for module in (jobs, planning, streams, upkeep) if hasattr(module, name))
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE))

@@ -17,7 +17,7 @@ from orderlake.functions.timeparse import parse_iso_instant
 from orderlake.operators import contracts, ingest, keyed
 from orderlake.operators.features import feature_mart, point_in_time_counts, point_in_time_features
 from orderlake.operators.metrics import order_deliveries, restaurant_ops_metrics
-from orderlake.plans import jobs, refresh, scoring, streams, upkeep
+from orderlake.plans import jobs, planning, refresh, scoring, streams, upkeep
 from orderlake.plans.oracle import oracle_queries
 from orderlake.schemas import QUARANTINE_COLUMNS, SILVER_COLUMNS
 from orderlake.sources.lake import replace_table
@@ -277,7 +277,7 @@ def test_iso_forms(spark):
 
 PARTITIONED = ["restaurant_ops_metrics", "ops_metrics_after_merge", "partitioned_overwrite", "external_table_refresh", "materialize_model"]
 NEW = ["silver_compaction", "quarantine_replay", "feature_mart_growth", "online_feature_store", "payload_schema_drift", "gold_restatement",
-       "landing_latency_hourly", "order_lifecycle_facts", "eta_batch_scoring", "stalled_order_alerts"]
+       "landing_latency_hourly", "order_lifecycle_facts", "eta_batch_scoring", "stalled_order_alerts", "driver_workload_daily", "order_demand_forecast", "delivery_zones"]
 
 
 @pytest.fixture(scope="module")
@@ -290,7 +290,7 @@ def empty_dir(spark, small_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", PARTITIONED + NEW)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    job = next(getattr(m, name) for m in (jobs, streams, upkeep) if hasattr(m, name))
+    job = next(getattr(m, name) for m in (jobs, planning, streams, upkeep) if hasattr(m, name))
     assert job(spark, empty_dir).collect() == []
 
 
