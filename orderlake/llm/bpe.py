@@ -15,6 +15,7 @@ strings with spaces, as for a vocabulary without decoder.
 
 from __future__ import annotations
 
+import gc
 import json
 import math
 import os
@@ -203,6 +204,12 @@ def _replace(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBat
     return kept.append_column(name, values)
 
 
+def give_back_memory() -> None:
+    """Return what is no longer used to the machine: workers live on after a task, and other work needs the memory."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def encode_texts(df: DataFrame, encoder: BpeEncoder, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``df`` with the token ids of its texts; a column already named ``ids_col`` is replaced.
 
@@ -216,8 +223,8 @@ def encode_texts(df: DataFrame, encoder: BpeEncoder, text_col: str = "text", ids
                 part = batch.slice(start, 500)
                 ids = [np.array(shared.value.encode(t or ""), np.int32) for t in part.column(text_col).to_pylist()]
                 yield _replace(part, ids_col, pa.array(ids, pa.list_(pa.int32())))
-        # Workers live on after a task, and other work on the machine needs the memory.
         shared.value.forget()
+        give_back_memory()
 
     return df.mapInArrow(run, _with_column(df, ids_col, T.ArrayType(T.IntegerType())))
 
@@ -234,6 +241,7 @@ def decode_ids(df: DataFrame, table: OffsetTable, ids_col: str = "ids", text_col
                 flat, ends = lists.flatten().to_numpy(), np.cumsum(pa.compute.list_value_length(lists).to_numpy())
                 texts = [shared.value.decode(ids) for ids in np.split(flat, ends[:-1])] if len(ends) else []
                 yield _replace(part, text_col, pa.array(texts, pa.binary()).cast(pa.string()))
+        give_back_memory()
 
     return df.mapInArrow(run, _with_column(df, text_col, T.StringType()))
 
