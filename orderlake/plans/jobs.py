@@ -191,7 +191,8 @@ def quarantine_append(spark: SparkSession, data_dir: str) -> DataFrame:
     batch_id = F.unix_micros(F.col("_ingested_at"))
     append_batch(rejected, f"{root}/quarantine", batch_id)
     append_batch(rejected, f"{root}/quarantine", batch_id)
-    return read_batch_log(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
+    log = read_batch_log(spark, f"{root}/quarantine", QUARANTINE_SCHEMA, many_batches=True)
+    return log.select(*QUARANTINE_COLUMNS)
 
 
 def ops_metrics_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,3 +167,20 @@ def test_batch_that_failed_between_its_two_writes_is_replayed_once(spark, scratc
         rejected_rows(tagged), QUARANTINE_COLUMNS
     )
     assert _rows(read_silver(spark, f"{scratch}/silver"), SILVER_COLUMNS) == _rows(refine(batch)[0], SILVER_COLUMNS)
+
+
+def test_one_large_batch_of_a_log_is_read_by_many_tasks(spark, scratch):
+    from orderlake.sources.lake import append_batch, read_batch_log
+
+    rows = spark.range(80_000).repartition(8)
+    append_batch(rows.filter("id % 2 = 0"), f"{scratch}/log", 1)
+    append_batch(rows, f"{scratch}/log", 1)
+    # As with a log too large to broadcast: nothing is small enough by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        log = read_batch_log(spark, f"{scratch}/log", rows.schema)
+        tasks = log.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(t["count"] for t in tasks) == 80_000
+    assert max(t["count"] for t in tasks) < 40_000
