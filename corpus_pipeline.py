@@ -18,7 +18,7 @@ from orderlake.llm.exact_copies import drop_copies
 from orderlake.llm.shingle_join import keep_one_of_each
 from orderlake.llm.source_mixing import take_mix
 from orderlake.llm.toxicity import fit_toxicity, score_toxicity
-from orderlake.session import work_dir
+from orderlake.session import materialize, work_dir
 from orderlake.sources.lake import read_table
 
 
@@ -49,7 +49,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids, their number, and the text they decode to."""
     encoder, table = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = encode_texts(docs.select("doc_id", "source", "text"), encoder).drop("text")
+    # Written in between: a task then holds one Python worker at a time, not two that both stay in memory.
+    encoded = materialize(encode_texts(docs.select("doc_id", "source", "text"), encoder).drop("text"))
     return decode_ids(encoded, table).withColumn("n_tokens", F.size("ids").cast("long"))
 
 

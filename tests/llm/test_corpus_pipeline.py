@@ -44,3 +44,10 @@ def test_odd_documents_pass_all_stages(spark, small_dir, scratch):
                 ids = [r["doc_id"] for r in rows.filter("doc_id > 900000").collect()]
                 assert len(ids) == len(set(ids)) and (900_004 in ids) == (case == "odd")
         assert rows.isEmpty() == (case == "empty")
+
+
+def test_tokens_need_one_python_worker_at_a_time(spark, small_dir):
+    docs = read_table(spark, f"{small_dir}/documents.parquet")
+    tokens = corpus_pipeline.tokenize(spark, docs, small_dir)
+    assert tokens.count() == docs.count()
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
