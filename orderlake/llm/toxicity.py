@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import HashingTF, Normalizer, StandardScaler, UnivariateFeatureSelector, VectorSlicer
+from pyspark.ml.feature import HashingTF, Normalizer, StandardScaler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,10 +61,32 @@ def _terms(text_col: str) -> Column:
     return F.concat(F.array_repeat(F.lit(""), PADDING), words, *map(beginnings, BEGINNINGS))
 
 
-def _select_terms(sample: DataFrame, **bar: object) -> UnivariateFeatureSelector:
-    selector = UnivariateFeatureSelector(featuresCol="shares", labelCol="toxic", outputCol="selected", selectionMode=bar["mode"])
-    selector.setFeatureType("continuous").setLabelType("categorical").setSelectionThreshold(bar["threshold"])
-    return selector.fit(sample)
+def _terms_by_difference(sample: DataFrame) -> tuple[np.ndarray, int]:
+    """All terms, those first whose shares differ most between the classes, and how many of them pass the bar.
+
+    The variance between the classes is held against that within them (an F-test).
+    Each task keeps a few numbers for each term and class, not the terms' values.
+    """
+    summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("shares"))
+    classes = sample.groupBy("toxic").agg(summary.alias("summary")).select("summary.*").collect()
+    counts = np.array([[c["count"]] for c in classes], dtype=float)
+    means, variances = (np.stack([c[name].toArray() for c in classes]) for name in ("mean", "variance"))
+    texts = counts.sum()
+    freedom = max(texts - len(classes), 1.0)
+    between = (counts * (means - (counts * means).sum(axis=0) / texts) ** 2).sum(axis=0)
+    within = ((counts - 1) * variances).sum(axis=0) / freedom
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratios = np.nan_to_num(between / within, nan=0.0, posinf=1e300)
+    order = np.argsort(-ratios, kind="stable")
+    by_chance = sample.sparkSession._jvm.org.apache.commons.math3.distribution.FDistribution(1.0, float(freedom))
+    passing = 0
+    for rank, term in enumerate(order, 1):
+        chance = 1 - by_chance.cumulativeProbability(float(ratios[term]))
+        if chance > FALSE_DISCOVERIES:
+            break
+        if chance <= FALSE_DISCOVERIES * rank / len(order):
+            passing = rank
+    return order, passing
 
 
 def telling_pairs(holding: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -75,10 +97,10 @@ def telling_pairs(holding: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     one term alone (Chernoff's bound, shared among all pairs).
     """
     tells = np.zeros(len(holding), dtype=bool)
-    rates = np.clip(np.diag(toxic) / np.maximum(np.diag(holding), 1), 1e-9, 1 - 1e-9)
+    rates = np.clip(np.diag(toxic).astype(float) / np.maximum(np.diag(holding), 1), 1e-9, 1 - 1e-9)
     bar = np.log(max(len(holding), 2) ** 2 / 2 / FALSE_DISCOVERIES)
     for i in range(len(holding)):
-        n = np.maximum(holding[i], 1)
+        n = np.maximum(holding[i], 1).astype(float)
         share = np.clip(toxic[i] / n, 1e-12, 1 - 1e-12)
 
         def surprise(rate: np.ndarray | float) -> np.ndarray:
@@ -103,7 +125,7 @@ def _pair_terms(sample: DataFrame) -> list[int]:
                 for label, rows in part.groupby("toxic")["terms"]:
                     held_here = np.stack([np.isin(often, terms) for terms in rows]).astype(np.float32)
                     counts[int(label)] += held_here.T @ held_here
-        yield pd.DataFrame({"term": often[telling_pairs(counts.sum(axis=0, dtype=float), counts[1].astype(float))]})
+        yield pd.DataFrame({"term": often[telling_pairs(counts.sum(axis=0), counts[1])]})
 
     # Copies of a text count once: all their terms go together.
     texts = sample.select(F.unwrap_udt("shares")["indices"].alias("terms"), "toxic").distinct()
@@ -125,9 +147,9 @@ def fit_toxicity(
     sample = materialize(hashed.select("shares", "toxic"))
     if sample.select("toxic").distinct().count() < 2:
         raise ValueError("toxicity needs labelled texts of both classes")
-    alone = _select_terms(sample, mode="fdr", threshold=FALSE_DISCOVERIES).selectedFeatures
-    terms = sorted({*alone, *_pair_terms(sample)}) or _select_terms(sample, mode="numTopFeatures", threshold=FEWEST_TERMS).selectedFeatures
-    selector = VectorSlicer(inputCol="shares", outputCol="selected", indices=list(terms))
+    order, passing = _terms_by_difference(sample)
+    terms = {*order[:passing].tolist(), *_pair_terms(sample)} or order[:FEWEST_TERMS].tolist()
+    selector = VectorSlicer(inputCol="shares", outputCol="selected", indices=sorted(terms))
     selected = selector.transform(sample)
     scaler = StandardScaler(inputCol="selected", outputCol="features").fit(selected)
     workers = docs.sparkSession.sparkContext.defaultParallelism

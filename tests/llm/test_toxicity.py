@@ -6,8 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import UnivariateFeatureSelector
+from pyspark.ml.linalg import Vectors
 
-from orderlake.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity, telling_pairs
+from orderlake.llm.toxicity import FALSE_DISCOVERIES, _terms_by_difference, document_toxicity, fit_toxicity, score_toxicity, telling_pairs
 from orderlake.sources.lake import read_table
 
 
@@ -60,6 +62,22 @@ def test_pairs_that_tell_more_than_their_terms():
     assert not telling_pairs(np.zeros((3, 3)), np.zeros((3, 3))).any()
 
 
+def test_terms_that_differ_between_the_classes(spark):
+    """Made-up shares: terms 0 to 4 differ more or less, 5 to 38 by chance only, 39 never occurs; ML's own selector agrees."""
+    rng = np.random.default_rng(3)
+    toxic = rng.random(600) < 0.2
+    shares = rng.random((600, 40)) * (rng.random((600, 40)) < 0.5)
+    shares[:, :5] += toxic[:, None] * [0.4, 0.3, 0.2, 0.1, 0.05]
+    shares[:, 39] = 0
+    rows = [(Vectors.sparse(40, [(int(i), float(row[i])) for i in np.flatnonzero(row)]), float(y)) for row, y in zip(shares, toxic)]
+    sample = spark.createDataFrame(rows, ["shares", "toxic"]).repartition(3)
+    order, passing = _terms_by_difference(sample)
+    selector = UnivariateFeatureSelector(featuresCol="shares", labelCol="toxic", selectionMode="fdr")
+    selector.setFeatureType("continuous").setLabelType("categorical").setSelectionThreshold(FALSE_DISCOVERIES)
+    assert sorted(order[:passing].tolist()) == sorted(selector.fit(sample).selectedFeatures)
+    assert {0, 1, 2} <= set(order[:passing].tolist()) and sorted(order.tolist()) == list(range(40))
+
+
 def test_labels_of_one_class_are_an_error(spark):
     train = spark.createDataFrame([(1, "a b", 0, 0.0), (2, "c d", 0, 0.0)], SCHEMA)
     with pytest.raises(ValueError, match="both classes"):
