@@ -15,13 +15,13 @@ strings with spaces, as for a vocabulary without decoder.
 
 from __future__ import annotations
 
-import gc
 import json
 import math
 import os
+import pickle
 import unicodedata
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.session import freeing_memory
 from orderlake.sources.lake import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -38,8 +39,10 @@ WORD_END = "</w>"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Separators that str.split takes for white space but Unicode doesn't.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
-MAX_CACHED_CHUNKS = 500_000
-MAX_CACHED_PAIRS = 2_000_000
+# Each worker holds a cache of its own; after 13,000 documents it took about 75 MB.
+MAX_CACHED_CHUNKS = 100_000
+LONGEST_CACHED_CHUNK = 64
+MAX_CACHED_PAIRS = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -55,17 +58,21 @@ def byte_letters() -> dict[str, int]:
 class BpeEncoder(dict):
     """Token ids of chunks of text without white space, computed when first asked for and then kept.
 
+    Ids are held as the bytes of 32-bit integers.  When ``MAX_CACHED_CHUNKS`` are
+    kept, those not asked for again before as many others have come are forgotten.
+    Long chunks hardly ever come again and are not kept.
+
     ``vocabulary`` maps token strings to ids in order of merging, ``merges`` lists the merged pairs.
     """
 
     def __init__(self, vocabulary: dict[str, int], merges: list[list[str]], special: dict[str, int]):
         super().__init__()
-        self.source = (vocabulary, merges, special)
+        self.source = pickle.dumps((vocabulary, merges, special))  # a tenth of the size of the objects
         self.special = special
         self.parts = {vocabulary[a + b]: (vocabulary[a], vocabulary[b]) for a, b in merges}
         self.merged = {pair: token for token, pair in self.parts.items()}
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.earlier: dict[str, bytes] = {}
         self.split_special = regex.compile("|".join(regex.escape(s) for s in special)) if special else None
         letters = byte_letters()
         self.automaton = ahocorasick.Automaton()
@@ -82,12 +89,12 @@ class BpeEncoder(dict):
         self.automaton.make_automaton()
 
     def __reduce__(self):
-        return BpeEncoder, self.source
+        return _unpacked, (self.source,)
 
     def forget(self) -> None:
         """Free the memory of all results kept."""
         self.clear()
-        self.words = {}
+        self.earlier = {}
         self.compatible = {}
 
     def _holds(self, left: int, right: int, limit: float = math.inf) -> bool:
@@ -116,9 +123,6 @@ class BpeEncoder(dict):
         return known
 
     def _encode_word(self, word: str) -> list[int]:
-        known = self.words.get(word)
-        if known is not None:
-            return known
         content = word.encode()
         units = content[:-1].decode("latin-1") + chr(content[-1] + 256)
         found: list[list[tuple[int, int]]] = [[] for _ in units]
@@ -137,33 +141,45 @@ class BpeEncoder(dict):
             else:  # no token fits here: another one must end before
                 at = starts.pop()
                 tokens.pop()
-        if len(self.words) >= MAX_CACHED_CHUNKS:
-            self.words.clear()
-        self.words[word] = tokens
         return tokens
 
-    def __missing__(self, chunk: str) -> tuple[int, ...]:
-        if len(self) >= MAX_CACHED_CHUNKS:
-            self.clear()
-        self[chunk] = result = tuple(chain.from_iterable(map(self._encode_word, WORDS.findall(chunk))))
-        return result
+    def __missing__(self, chunk: str) -> bytes:
+        tokens = self.earlier.get(chunk)
+        if tokens is None:
+            words = WORDS.findall(chunk)
+            # A word is a chunk too.
+            tokens = array("i", self._encode_word(chunk)).tobytes() if words == [chunk] else b"".join(map(self.__getitem__, words))
+        if len(chunk) <= LONGEST_CACHED_CHUNK:
+            if len(self) >= MAX_CACHED_CHUNKS:
+                self.earlier = dict(self)
+                self.clear()
+            self[chunk] = tokens
+        return tokens
 
-    def _encode_plain(self, text: str) -> Iterator[tuple[int, ...]]:
+    def _encode_plain(self, text: str) -> Iterator[bytes]:
         # Letter by letter: a final sigma gets no form of its own.
         lower = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return map(self.__getitem__, [lower] if SEPARATORS.search(lower) else lower.split())
 
+    def token_ids(self, text: str) -> np.ndarray:
+        """Token ids of a text as 32-bit integers."""
+        parts: list[bytes] = []
+        at = 0
+        if self.split_special and "<|" in text:
+            for match in self.split_special.finditer(text):
+                parts += self._encode_plain(text[at : match.start()])
+                parts.append(array("i", [self.special[match[0]]]).tobytes())
+                at = match.end()
+        parts += self._encode_plain(text[at:])
+        return np.frombuffer(b"".join(parts), np.int32)
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a text."""
-        if not self.split_special or "<|" not in text:
-            return list(chain.from_iterable(self._encode_plain(text)))
-        ids: list[int] = []
-        at = 0
-        for match in self.split_special.finditer(text):
-            ids += chain.from_iterable(self._encode_plain(text[at : match.start()]))
-            ids.append(self.special[match[0]])
-            at = match.end()
-        return ids + list(chain.from_iterable(self._encode_plain(text[at:])))
+        return self.token_ids(text).tolist()
+
+
+def _unpacked(source: bytes) -> BpeEncoder:
+    return BpeEncoder(*pickle.loads(source))
 
 
 class OffsetTable:
@@ -204,12 +220,6 @@ def _replace(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBat
     return kept.append_column(name, values)
 
 
-def give_back_memory() -> None:
-    """Return what is no longer used to the machine: workers live on after a task, and other work needs the memory."""
-    gc.collect()
-    pa.default_memory_pool().release_unused()
-
-
 def encode_texts(df: DataFrame, encoder: BpeEncoder, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``df`` with the token ids of its texts; a column already named ``ids_col`` is replaced.
 
@@ -221,12 +231,11 @@ def encode_texts(df: DataFrame, encoder: BpeEncoder, text_col: str = "text", ids
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                ids = [np.array(shared.value.encode(t or ""), np.int32) for t in part.column(text_col).to_pylist()]
+                ids = [shared.value.token_ids(t or "") for t in part.column(text_col).to_pylist()]
                 yield _replace(part, ids_col, pa.array(ids, pa.list_(pa.int32())))
         shared.value.forget()
-        give_back_memory()
 
-    return df.mapInArrow(run, _with_column(df, ids_col, T.ArrayType(T.IntegerType())))
+    return df.mapInArrow(freeing_memory(run), _with_column(df, ids_col, T.ArrayType(T.IntegerType())))
 
 
 def decode_ids(df: DataFrame, table: OffsetTable, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -241,9 +250,8 @@ def decode_ids(df: DataFrame, table: OffsetTable, ids_col: str = "ids", text_col
                 flat, ends = lists.flatten().to_numpy(), np.cumsum(pa.compute.list_value_length(lists).to_numpy())
                 texts = [shared.value.decode(ids) for ids in np.split(flat, ends[:-1])] if len(ends) else []
                 yield _replace(part, text_col, pa.array(texts, pa.binary()).cast(pa.string()))
-        give_back_memory()
 
-    return df.mapInArrow(run, _with_column(df, text_col, T.StringType()))
+    return df.mapInArrow(freeing_memory(run), _with_column(df, text_col, T.StringType()))
 
 
 def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.session import materialize
+from orderlake.session import freeing_memory, materialize
 from orderlake.sources.lake import read_table
 
 TABLE_BYTES = 64 << 20
@@ -231,10 +231,10 @@ def label_copies(
     Columns of ``df`` that already have one of these names are replaced.
     """
     rows, schema = _prepared(df, text_col, id_col)
-    local = materialize(rows.mapInArrow(_collapse(table_bytes, keep_all=True), schema))
+    local = materialize(rows.mapInArrow(freeing_memory(_collapse(table_bytes, keep_all=True)), schema))
     leaders = local.filter("leads").select("id", "part", "copies", "text")
     settled = leaders.repartition(F.xxhash64(F.coalesce("text", F.lit("")))).mapInArrow(
-        _settle(table_bytes), "part long, keep_id long, keep_part long, group_size long"
+        freeing_memory(_settle(table_bytes)), "part long, keep_id long, keep_part long, group_size long"
     )
     return local.join(settled, "part").select(
         *[F.col(f"row.`{c}`").alias(c) for c in df.columns if c not in (text_col, "keep_id", "group_size", "kept")],
@@ -247,7 +247,7 @@ def drop_copies(
 ) -> DataFrame:
     """The rows that stay, with all their columns: one for each distinct text."""
     rows, schema = _prepared(df, text_col, id_col)
-    collapse = _collapse(table_bytes, keep_all=False)
+    collapse = freeing_memory(_collapse(table_bytes, keep_all=False))
     local = rows.mapInArrow(collapse, schema).drop("leads")
     merged = local.repartition(F.xxhash64(F.coalesce("text", F.lit("")))).mapInArrow(collapse, schema)
     return merged.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in df.columns])
