@@ -67,7 +67,7 @@ class BpeEncoder(dict):
 
     def __init__(self, vocabulary: dict[str, int], merges: list[list[str]], special: dict[str, int]):
         super().__init__()
-        self.source = pickle.dumps((vocabulary, merges, special))  # a tenth of the size of the objects
+        self.source = pickle.dumps((vocabulary, merges, special))  # takes less memory than the objects
         self.special = special
         self.parts = {vocabulary[a + b]: (vocabulary[a], vocabulary[b]) for a, b in merges}
         self.merged = {pair: token for token, pair in self.parts.items()}
